@@ -48,7 +48,7 @@ def pct_r(part: str, whole: str, dp: int) -> str:
     return rhu(f"100 * ({part})", whole, dp)
 
 
-CANCEL_RATE = pct_r("count_if(ride_status <> 'Completed')", "count(*)", 1)
+CANCEL_RATE = pct_r("count(*) FILTER (WHERE ride_status <> 'Completed')", "count(*)", 1)
 
 
 def _unsigned(col: str) -> str:
