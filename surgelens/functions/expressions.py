@@ -107,7 +107,7 @@ def guarded_timestamp(c: str | Column, strict: bool = True) -> Column:
     shaped = c.rlike(TIMESTAMP_SHAPE)
     if not strict:
         return F.when(shaped, parsed)
-    return F.when(shaped & parsed.isNull(), _fail("impossible timestamp: ", c)).when(shaped, parsed)
+    return F.when(shaped, F.coalesce(parsed, _fail("impossible timestamp: ", c)))
 
 
 def strict_decimal(c: str | Column, strict: bool = True) -> Column:
@@ -120,7 +120,7 @@ def strict_decimal(c: str | Column, strict: bool = True) -> Column:
     value = c.try_cast(DECIMAL_TYPE)
     if not strict:
         return value
-    return F.when(c.isNotNull() & value.isNull(), _fail("not a number: ", c)).otherwise(value)
+    return F.coalesce(value, F.when(c.isNotNull(), _fail("not a number: ", c)))
 
 
 def strict_int(c: str | Column, strict: bool = True) -> Column:
@@ -130,7 +130,7 @@ def strict_int(c: str | Column, strict: bool = True) -> Column:
     value = F.when(ok, F.trim(c).try_cast("int"))
     if not strict:
         return value
-    return F.when(c.isNotNull() & value.isNull(), _fail("not an integer: ", c)).otherwise(value)
+    return F.coalesce(value, F.when(c.isNotNull(), _fail("not an integer: ", c)))
 
 
 # ------------------------------------------------------------ ride semantics

@@ -52,15 +52,23 @@ def dedupe_rides(raw: DataFrame, key: str = "ride_id") -> DataFrame:
     Which copy survives is fixed by ordering the other columns ascending,
     NULLs last, so a re-run keeps the same row.  The plan is one shuffle on
     the key; keys are near-unique, so no task receives a hot group.
+
+    Two details keep the sort cheap at scale.  The window is partitioned by
+    a 64-bit hash of the key as well as the key, so the sort's fixed-width
+    prefix separates rows even when ids share a long common prefix
+    ('R1000000...').  And the kept row is the one without a predecessor
+    (``lag`` is NULL) rather than ``row_number() = 1``, which would make
+    Spark pre-sort every map partition to drop the ~1% of copies before
+    the shuffle.
     """
     others = [c for c in raw.columns if c != key]
     order = [F.col(c).asc_nulls_last() for c in others]
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(F.xxhash64(F.col(key)), F.col(key)).orderBy(*order)
     return (
         raw.where(F.col(key).isNotNull())
-        .withColumn("_copy", F.row_number().over(w))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
+        .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
+        .where(F.col("_first"))
+        .drop("_first")
     )
 
 
@@ -209,16 +217,20 @@ def drop_incomplete(rides: DataFrame, cols: list[str] = REQUIRED_COLUMNS) -> Dat
 class CleaningStages:
     """The intermediate tables of the cleaning job, built lazily from raw rides.
 
-    ``typed`` is read by three branches (bounds, nulling, medians).  Callers
-    that run several actions should persist it or write it first; within
-    one plan Spark reuses the shared shuffle.
+    ``typed`` is read by three branches (bounds, nulling, medians) whose
+    column pruning differs, so Spark cannot share one scan and sort between
+    them.  Jobs that need several stages pass ``typed_table``: the typed
+    rows already written to storage, which every branch then reads.
     """
 
-    raw: DataFrame
+    raw: DataFrame | None
     strict: bool = True
+    typed_table: DataFrame | None = None
 
     @cached_property
     def typed(self) -> DataFrame:
+        if self.typed_table is not None:
+            return self.typed_table
         return typed_rides(self.raw, self.strict)
 
     @cached_property

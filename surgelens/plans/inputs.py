@@ -1,20 +1,109 @@
-"""Loading the inputs of the jobs from a folder of tables."""
+"""Loading the inputs of the jobs from a folder of tables.
+
+Every analysis reads the clean fact table, and the cleaning reports read
+its intermediate stages.  Building them (dedupe, casts, quartiles, medians)
+is the expensive part, so :func:`stored_stages` builds them once per input
+and writes the typed and the clean table as Parquet under the session's
+shared checkpoint folder (``spark.checkpoint.dir``).  Later jobs on the same
+input read the stored tables.  The written tables also cut the long
+cleaning lineage: a lost executor costs a re-read of Parquet, not a re-run
+of the cleaning.
+
+The store is keyed by the raw table's path, size, file count and
+modification time, so a changed input is cleaned again.  Without a shared
+checkpoint folder every job computes its stages lazily from the raw rows.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from surgelens.operators.clean import CleaningStages
-from surgelens.sources.tables import raw_rides, supply, zones
+from surgelens.schemas import FACT_SCHEMA, RAW_TABLE
+from surgelens.sources.tables import raw_rides, supply, table_path, zones
+
+STORE_DIR = "surgelens-store"
+
+
+def shared_root(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, or None."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of a file or folder: qualified path, total size, file count
+    and modification time."""
+    hpath, fs = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    ident = "|".join(
+        [
+            fs.makeQualified(hpath).toString(),
+            str(summary.getLength()),
+            str(summary.getFileCount()),
+            str(fs.getFileStatus(hpath).getModificationTime()),
+        ]
+    )
+    return hashlib.sha256(ident.encode()).hexdigest()[:24]
+
+
+def build_stages(raw: DataFrame, target: str) -> None:
+    """Write the typed and the clean table of ``raw`` below ``target``.
+
+    The typed rows are written first and read back, so the bounds, medians
+    and final passes each scan Parquet instead of re-sorting raw rows.
+    """
+    spark = raw.sparkSession
+    typed = CleaningStages(raw).typed
+    typed.write.mode("overwrite").parquet(f"{target}/typed")
+    stages = CleaningStages(raw, typed_table=spark.read.schema(FACT_SCHEMA).parquet(f"{target}/typed"))
+    stages.clean.write.mode("overwrite").parquet(f"{target}/clean")
+
+
+def stored_stages(spark: SparkSession, tables_dir: str) -> CleaningStages | None:
+    """Cleaning stages backed by the stored typed table (built on first use).
+
+    Returns None when the session names no shared checkpoint folder.
+    """
+    root = shared_root(spark)
+    if root is None:
+        return None
+    raw = raw_rides(spark, tables_dir)
+    target = f"{root}/{STORE_DIR}/{fingerprint(spark, table_path(tables_dir, RAW_TABLE))}"
+    tpath, fs = _fs(spark, target)
+    done, _ = _fs(spark, target + "/clean/_SUCCESS")
+    if not fs.exists(done):
+        staging = f"{root}/{STORE_DIR}/_staging-{uuid.uuid4().hex}"
+        build_stages(raw, staging)
+        spath, _ = _fs(spark, staging)
+        fs.mkdirs(tpath.getParent())
+        if not fs.rename(spath, tpath):
+            # Another job stored the same input first; keep its copy.
+            fs.delete(spath, True)
+    typed = spark.read.schema(FACT_SCHEMA).parquet(f"{target}/typed")
+    stages = CleaningStages(raw, typed_table=typed)
+    stages.__dict__["clean"] = spark.read.schema(FACT_SCHEMA).parquet(f"{target}/clean")
+    return stages
 
 
 def cleaning(spark: SparkSession, tables_dir: str) -> CleaningStages:
-    """The cleaning stages over the folder's raw ride table."""
-    return CleaningStages(raw_rides(spark, tables_dir))
+    """The cleaning stages of the folder's raw ride table: stored when the
+    session has a shared checkpoint folder, otherwise lazily computed."""
+    stages = stored_stages(spark, tables_dir)
+    return stages if stages is not None else CleaningStages(raw_rides(spark, tables_dir))
 
 
 def clean_rides_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean ride fact rows built from the folder's raw ride table."""
+    """The clean ride fact rows of the folder's raw ride table."""
     return cleaning(spark, tables_dir).clean
 
 
