@@ -52,6 +52,9 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
+    # Values are published exactly as stored: no trimming of padded labels.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -76,6 +79,8 @@ def read_fact_csv(spark, path: str) -> DataFrame:
         .option("emptyValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
