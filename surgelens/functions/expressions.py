@@ -25,7 +25,6 @@ DIGITS_ONLY = r"\A[0-9]+\z"
 TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # What a plain SQL integer cast accepts: optional sign, digits, surrounding blanks.
 PLAIN_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
-BLANK_ONLY = r"\A[ \t\r\n]+\z"
 
 DECIMAL_TYPE = "decimal(18,6)"
 
@@ -69,7 +68,8 @@ def is_missing(c: str | Column) -> Column:
 
 def is_blank_only(c: str | Column) -> Column:
     """Non-empty text made only of spaces, tabs or line breaks."""
-    return F.coalesce(_col(c).rlike(BLANK_ONLY), F.lit(False))
+    c = _col(c)
+    return F.coalesce((c != F.lit("")) & (F.trim(c, F.lit(" \t\r\n")) == F.lit("")), F.lit(False))
 
 
 def guarded_decimal(c: str | Column, positive: bool = False) -> Column:

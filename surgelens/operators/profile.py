@@ -85,9 +85,10 @@ def numeric_range(raw: DataFrame, col: str = "distance_km") -> DataFrame:
     return raw.agg(F.min(value).alias("min_distance"), F.max(value).alias("max_distance"))
 
 
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows, unchanged."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows, unchanged; the first ``n`` by ``order_by`` when a
+    repeatable preview is wanted (a per-partition top-n, no global sort)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
 def profile_raw(raw: DataFrame) -> DataFrame:

@@ -278,3 +278,52 @@ SELECT zone_id, hour_start, count(*) AS n_snapshots, count(DISTINCT whole) AS n_
        CAST(count(*) FILTER (WHERE bad) AS BIGINT) AS inconsistent, CAST(count(*) FILTER (WHERE missing) AS BIGINT) AS null_counts
 FROM rows GROUP BY zone_id, hour_start
 HAVING count(*) > 1 OR count(*) FILTER (WHERE bad) > 0 OR count(*) FILTER (WHERE missing) > 0"""
+
+
+# ------------------------------------------------------------ publishing
+
+
+def land_raw_files(spark: SparkSession, source: str, table_path: str, fmt: str = "csv") -> DataFrame:
+    """Land raw ride export files into the staging table at ``table_path``.
+
+    The table is replaced as a whole, so re-running after a stop leaves
+    every input file's rows in it exactly once.  Returns the landed table.
+    """
+    from surgelens.sources.tables import read_raw_rides
+    from surgelens.sources.writers import write_table
+
+    write_table(read_raw_rides(spark, source, fmt), table_path)
+    return read_raw_rides(spark, table_path)
+
+
+def publish_rides_fact(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Run the cleaning job and publish its outputs below ``out_dir``:
+
+    ``rides_fact`` (Parquet, replaced on re-run), and the reports a person
+    checks before trusting it: ``iqr_bounds``, ``stage_row_counts``,
+    ``post_outlier_null_audit`` and ``imputation_medians``.  The typed rows
+    are written once first, so every report and the fact table read them
+    instead of re-sorting the raw rows.  Returns the stage row counts.
+    """
+    from surgelens.operators.clean import CleaningStages
+    from surgelens.schemas import FACT_SCHEMA
+    from surgelens.sources.writers import write_table
+
+    out = out_dir.rstrip("/")
+    raw = raw_rides(spark, tables_dir)
+    write_table(CleaningStages(raw).typed, f"{out}/_typed")
+    stages = CleaningStages(raw, typed_table=spark.read.schema(FACT_SCHEMA).parquet(f"{out}/_typed"))
+    write_table(stages.clean, f"{out}/rides_fact")
+    write_table(profile.bounds_report(stages.bounds), f"{out}/iqr_bounds")
+    write_table(profile.null_audit(stages.outliers_nulled), f"{out}/post_outlier_null_audit")
+    write_table(profile.medians_report(stages.medians), f"{out}/imputation_medians")
+    counts = profile.stage_counts(
+        {
+            "raw": raw,
+            "typed": stages.typed,
+            "outliers_nulled": stages.outliers_nulled,
+            "clean": spark.read.parquet(f"{out}/rides_fact"),
+        }
+    )
+    write_table(counts, f"{out}/stage_row_counts")
+    return spark.read.parquet(f"{out}/stage_row_counts")
