@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surgelens.operators import analysis
-from surgelens.plans.duck_sql import CANCEL_RATE, avg_r, dec_r, flat20, over_clean, pct_r, r20, rhu, scaled6, units20
+from surgelens.plans.duck_sql import BAND5, BAND6, CANCEL_RATE, avg_r, dec_r, flat20, over_clean, pct_r, r20, rhu, scaled6, units20
 from surgelens.plans.inputs import clean_rides_of
 
-_BAND5 = """CASE WHEN surge_multiplier < 1.1 THEN '1.0x' WHEN surge_multiplier < 1.3 THEN '1.1-1.3x'
-    WHEN surge_multiplier < 1.5 THEN '1.3-1.5x' WHEN surge_multiplier < 1.8 THEN '1.5-1.8x' ELSE '1.8x+' END"""
-_BAND6 = """CASE WHEN surge_multiplier < 1.1 THEN '1.0x' WHEN surge_multiplier < 1.3 THEN '1.1-1.3x'
-    WHEN surge_multiplier < 1.5 THEN '1.3-1.5x' WHEN surge_multiplier < 1.8 THEN '1.5-1.8x'
-    WHEN surge_multiplier < 2.2 THEN '1.8-2.2x' ELSE '2.2x+' END"""
 
 
 def surge_by_zone_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +58,7 @@ def cancel_rate_by_surge_band(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 CANCEL_RATE_BY_SURGE_BAND_SQL = over_clean(f"""
-SELECT {_BAND5} AS surge_band, count(*) AS total_rides, {CANCEL_RATE} AS cancel_rate_pct
+SELECT {BAND5} AS surge_band, count(*) AS total_rides, {CANCEL_RATE} AS cancel_rate_pct
 FROM clean GROUP BY 1""")
 
 
@@ -155,6 +150,6 @@ def zone_type_band_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ZONE_TYPE_BAND_MATRIX_SQL = over_clean(f"""
-SELECT zone_type, {_BAND6} AS surge_band, count(*) AS total_rides, {CANCEL_RATE} AS cancel_rate_pct,
+SELECT zone_type, {BAND6} AS surge_band, count(*) AS total_rides, {CANCEL_RATE} AS cancel_rate_pct,
        {dec_r("sum(final_fare) FILTER (WHERE ride_status = 'Completed')", 0)} AS revenue_in_band
 FROM clean GROUP BY 1, 2""")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgelens.functions.expressions import UNSIGNED_DECIMAL
 from surgelens.operators import profile
 from surgelens.operators.supply import supply_snapshot_quality as snapshot_quality
 from surgelens.plans.duck_sql import CLEAN_CTES, TIMESTAMP_RE, UNSIGNED_DECIMAL_RE, over_clean

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surgelens.operators import measures
-from surgelens.plans.duck_sql import avg_r, dec_r, flat20, over_clean, pct_r, r20, rhu, scaled6, units20
+from surgelens.plans.duck_sql import BAND5, avg_r, flat20, over_clean, pct_r, r20, rhu, scaled6, units20
 from surgelens.plans.inputs import clean_rides_of
 
-_BAND5 = """CASE WHEN surge_multiplier < 1.1 THEN '1.0x' WHEN surge_multiplier < 1.3 THEN '1.1-1.3x'
-    WHEN surge_multiplier < 1.5 THEN '1.3-1.5x' WHEN surge_multiplier < 1.8 THEN '1.5-1.8x' ELSE '1.8x+' END"""
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +72,7 @@ def band_revenue_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BAND_REVENUE_TRADEOFF_SQL = over_clean(f"""
 , per_band AS (
-    SELECT {_BAND5} AS surge_band,
+    SELECT {BAND5} AS surge_band,
            {scaled6("coalesce(sum(final_fare) FILTER (WHERE ride_status = 'Completed'), 0)")} AS rev,
            CAST(count(*) FILTER (WHERE ride_status <> 'Completed') AS HUGEINT) AS c, CAST(count(*) AS HUGEINT) AS n
     FROM clean GROUP BY 1),

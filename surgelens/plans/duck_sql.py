@@ -7,6 +7,7 @@ engines round the same exact value.
 
 from __future__ import annotations
 
+from surgelens.functions.expressions import BANDS_FIVE, BANDS_SIX
 from surgelens.schemas import RAW_COLUMNS
 
 UNSIGNED_DECIMAL_RE = r"[0-9]+(\.[0-9]+)?"
@@ -48,7 +49,15 @@ def pct_r(part: str, whole: str, dp: int) -> str:
     return rhu(f"100 * ({part})", whole, dp)
 
 
+def band_case(bands, col: str = "surge_multiplier") -> str:
+    """The SQL CASE expression of a surge band scheme."""
+    parts = [f"WHEN {col} < {upper} THEN '{label}'" for (_, label), (upper, _) in zip(bands[:-1], bands[1:])]
+    return "CASE " + " ".join(parts) + f" ELSE '{bands[-1][1]}' END"
+
+
 CANCEL_RATE = pct_r("count(*) FILTER (WHERE ride_status <> 'Completed')", "count(*)", 1)
+BAND5 = band_case(BANDS_FIVE)
+BAND6 = band_case(BANDS_SIX)
 
 
 def _unsigned(col: str) -> str:
