@@ -19,7 +19,8 @@ def _jobs():
             fn = getattr(mod, name)
             code = getattr(fn, "__code__", None)
             if code is not None and fn.__module__ == mod.__name__ and not name.startswith("_"):
-                if code.co_varnames[:2] == ("spark", "tables_dir"):
+                required = code.co_argcount - len(fn.__defaults__ or ())
+                if code.co_varnames[:2] == ("spark", "tables_dir") and required == 2:
                     out.append(pytest.param(fn, id=name))
     return out
 
