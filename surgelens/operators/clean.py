@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgelens.functions.expressions import (
@@ -46,30 +46,40 @@ QUARTILE_TYPE = "decimal(20,8)"
 MEDIAN_TYPE = "decimal(18,6)"
 
 
+def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Keep one whole row per non-NULL ``key``: the row that sorts first by
+    ``order`` (each column ascending, NULLs last), then by the remaining
+    columns the same way.
+
+    Built as an aggregate, ``min`` over a struct of the row, rather than a
+    window: the aggregate is combined map-side, so however many copies one
+    key has (a third of all rows, say), each map task sends at most one row
+    for it through the shuffle and no reducer ever holds the whole group.
+    Each column is preceded in the struct by its NULL flag, which puts NULLs
+    last.  The grouping leads with a 64-bit hash of the key so the sort's
+    fixed-width prefix separates rows even when ids share a long common
+    prefix ('R1000000...').
+    """
+    rest = [c for c in df.columns if c != key and c not in order]
+    fields = []
+    for i, c in enumerate(order + rest):
+        fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(c)]
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(F.xxhash64(F.col(key)).alias("_key_hash"), F.col(key))
+        .agg(F.min(F.struct(*fields)).alias("_row"))
+        .select(*[F.col(key) if c == key else F.col("_row")[c].alias(c) for c in df.columns])
+    )
+
+
 def dedupe_rides(raw: DataFrame, key: str = "ride_id") -> DataFrame:
     """Drop rows with a NULL key and keep one whole row per key.
 
     Which copy survives is fixed by ordering the other columns ascending,
-    NULLs last, so a re-run keeps the same row.  The plan is one shuffle on
-    the key; keys are near-unique, so no task receives a hot group.
-
-    Two details keep the sort cheap at scale.  The window is partitioned by
-    a 64-bit hash of the key as well as the key, so the sort's fixed-width
-    prefix separates rows even when ids share a long common prefix
-    ('R1000000...').  And the kept row is the one without a predecessor
-    (``lag`` is NULL) rather than ``row_number() = 1``, which would make
-    Spark pre-sort every map partition to drop the ~1% of copies before
-    the shuffle.
+    NULLs last, so a re-run keeps the same row (see :func:`first_per_key`
+    for why this is an aggregate and not a window).
     """
-    others = [c for c in raw.columns if c != key]
-    order = [F.col(c).asc_nulls_last() for c in others]
-    w = Window.partitionBy(F.xxhash64(F.col(key)), F.col(key)).orderBy(*order)
-    return (
-        raw.where(F.col(key).isNotNull())
-        .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
-        .where(F.col("_first"))
-        .drop("_first")
-    )
+    return first_per_key(raw, key, [])
 
 
 def cast_columns(raw: DataFrame, strict: bool = True) -> list[Column]:

@@ -23,12 +23,14 @@ simply adds to its window, however late it arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surgelens.functions.expressions import COMPLETED, hour_start, surge_cancel
-from surgelens.operators.clean import cast_columns
+from surgelens.operators.clean import cast_columns, first_per_key
 from surgelens.operators.profile import bad_columns
 from surgelens.operators.supply import snapshot_zone_hours
 from surgelens.schemas import FACT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -112,14 +114,7 @@ class TypedRideStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        order = [F.col(c).asc() for c in ARRIVAL]
-        w = Window.partitionBy(F.xxhash64("ride_id"), F.col("ride_id")).orderBy(*order)
-        firsts = (
-            batch.where(F.col("ride_id").isNotNull())
-            .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
-            .where(F.col("_first"))
-            .drop("_first")
-        )
+        firsts = first_per_key(batch, "ride_id", ARRIVAL)
         seen = self._earlier(spark, "typed", batch_id)
         if seen is not None:
             firsts = firsts.join(seen.select("ride_id"), "ride_id", "left_anti")
@@ -169,7 +164,9 @@ class TypedRideStream:
             )
 
     def _churn(self, spark: SparkSession, admitted: DataFrame, batch_id: int) -> None:
-        cancels = admitted.where(surge_cancel() & F.col("rider_id").isNotNull())
+        cancels = admitted.where(surge_cancel() & F.col("rider_id").isNotNull()).select(
+            "rider_id", "ride_id", "request_timestamp", *ARRIVAL
+        )
         self._write(cancels.groupBy("rider_id").agg(F.count(F.lit(1)).alias("n")), "churn_counts", batch_id)
         earlier = self._earlier(spark, "churn_counts", batch_id)
         riders = cancels.select("rider_id").distinct()
@@ -177,18 +174,38 @@ class TypedRideStream:
             before = (
                 earlier.join(riders, "rider_id", "left_semi").groupBy("rider_id").agg(F.sum("n").alias("_before"))
             )
+            riders = riders.join(before, "rider_id", "left")
         else:
-            before = riders.withColumn("_before", F.lit(0).cast("long"))
-        w = Window.partitionBy("rider_id").orderBy(*[F.col(c).asc() for c in ARRIVAL])
-        running = cancels.join(before, "rider_id", "left").withColumn(
-            "_total", F.coalesce(F.col("_before"), F.lit(0)) + F.row_number().over(w)
-        )
+            riders = riders.withColumn("_before", F.lit(0).cast("long"))
+        # Which of this batch's cancellations (1st, 2nd, ...) takes each rider
+        # to the threshold; riders already past it need none.
+        need = riders.select(
+            "rider_id", (F.lit(self.min_cancels) - F.coalesce(F.col("_before"), F.lit(0))).alias("_position")
+        ).where(F.col("_position") >= 1)
+        # The k-th cancellation in arrival order, k = 1..min_cancels, taken
+        # as repeated per-rider minimums: each is combined map-side, so a
+        # rider with a huge share of the batch never lands whole in one task.
+        picked = []
+        remaining = cancels
+        for position in range(1, self.min_cancels + 1):
+            first = remaining.groupBy("rider_id").agg(
+                F.min(F.struct(*ARRIVAL, "ride_id", "request_timestamp")).alias("_r")
+            )
+            picked.append(
+                first.select(
+                    "rider_id",
+                    F.lit(position).alias("_position"),
+                    F.col("_r.ride_id").alias("second_ride_id"),
+                    F.col("_r.request_timestamp").alias("second_request_time"),
+                )
+            )
+            if position < self.min_cancels:
+                remaining = remaining.join(
+                    first.select(F.col("_r.ride_id").alias("ride_id")), "ride_id", "left_anti"
+                )
+        alerts = reduce(DataFrame.unionByName, picked).join(need, ["rider_id", "_position"])
         self._write(
-            running.where(F.col("_total") == self.min_cancels).select(
-                "rider_id",
-                F.col("ride_id").alias("second_ride_id"),
-                F.col("request_timestamp").alias("second_request_time"),
-            ),
+            alerts.select("rider_id", "second_ride_id", "second_request_time"),
             "churn_alerts",
             batch_id,
         )
