@@ -185,12 +185,11 @@ def surge_variance_by_factor(rides: DataFrame, factors: Sequence[str] = VARIANCE
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.crossJoin(F.broadcast(total)).select(
+    sst, c = total.select("_sst").scalar(), total.select("_c").scalar()
+    return out.select(
         "factor",
         "groups",
-        F.when(
-            F.col("_sst") != 0, ((F.col("_sg") - F.col("_c")).cast("double") / F.col("_sst").cast("double"))
-        ).alias("eta_squared"),
+        F.when(sst != 0, ((F.col("_sg") - c).cast("double") / sst.cast("double"))).alias("eta_squared"),
     )
 
 

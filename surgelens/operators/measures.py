@@ -85,14 +85,16 @@ def band_tradeoff(rides: DataFrame, bands=BANDS_FIVE) -> DataFrame:
         "rate",
         F.try_divide(F.col("_cancelled").cast("decimal(20,0)"), F.col("_rides").cast("decimal(20,0)")),
     )
-    totals = per_band.agg(F.sum("rev").alias("_total"), F.max("rev").alias("_top"), F.max("rate").alias("_top_rate"))
-    return per_band.crossJoin(F.broadcast(totals)).select(
+    # Totals over the few band rows enter as scalar subqueries (computed once).
+    total = per_band.select(F.sum("rev")).scalar()
+    top = per_band.select(F.max("rev")).scalar()
+    top_rate = per_band.select(F.max("rate")).scalar()
+    return per_band.select(
         "surge_band",
-        round_to_double(decimal_ratio(F.col("rev") * 100, F.col("_total")), 1).alias("revenue_share_pct"),
-        round_to_double(decimal_ratio(F.col("rev") * 100, F.col("_top")), 1).alias("revenue_index"),
-        round_to_double(
-            F.try_divide((F.col("rate") * 100).cast("decimal(30,18)"), F.col("_top_rate").cast("decimal(20,18)")), 1
-        ).alias("cancel_index"),
+        round_to_double(decimal_ratio(F.col("rev") * 100, total), 1).alias("revenue_share_pct"),
+        round_to_double(decimal_ratio(F.col("rev") * 100, top), 1).alias("revenue_index"),
+        round_to_double(F.try_divide((F.col("rate") * 100).cast("decimal(30,18)"), top_rate.cast("decimal(20,18)")), 1)
+        .alias("cancel_index"),
     )
 
 

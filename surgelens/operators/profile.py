@@ -95,9 +95,9 @@ def profile_raw(raw: DataFrame) -> DataFrame:
     """The raw table in one row: size, missing values, repeated ride ids,
     distinct invalid multiplier tokens and the well-formed distance range.
 
-    Three small jobs joined as single rows: a column-pruned pass with no
-    shuffle, a shuffle of ride_id alone, and a shuffle of the few invalid
-    multiplier tokens.
+    Three small jobs, the last two as scalar subqueries of the first: a
+    column-pruned pass with no shuffle, a shuffle of ride_id alone, and a
+    shuffle of the few invalid multiplier tokens.
     """
     value = guarded_decimal("distance_km")
     basic = raw.agg(
@@ -106,13 +106,13 @@ def profile_raw(raw: DataFrame) -> DataFrame:
         F.min(value).alias("min_distance"),
         F.max(value).alias("max_distance"),
     )
-    repeated = duplicate_keys(raw.select("ride_id")).agg(F.count(F.lit(1)).alias("repeated_ride_ids"))
-    tokens = invalid_tokens(raw).agg(F.count(F.lit(1)).alias("invalid_surge_tokens"))
-    return basic.crossJoin(repeated).crossJoin(tokens).select(
+    repeated = duplicate_keys(raw.select("ride_id")).select(F.count(F.lit(1))).scalar()
+    tokens = invalid_tokens(raw).select(F.count(F.lit(1))).scalar()
+    return basic.select(
         "total_rows",
         *PROFILE_MISSING.values(),
-        "repeated_ride_ids",
-        "invalid_surge_tokens",
+        repeated.alias("repeated_ride_ids"),
+        tokens.alias("invalid_surge_tokens"),
         "min_distance",
         "max_distance",
     )
