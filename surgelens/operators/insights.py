@@ -205,6 +205,80 @@ def vehicle_type_summary(rides: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_zone_type_summary(rides: DataFrame) -> DataFrame:
+    """Per zone type and vehicle type: rides, mean multiplier (2 dp), cancel
+    rate (1 dp) and completed revenue (0 dp, 0 if none), to see whether caps
+    should differ by vehicle within a zone type."""
+    return rides.groupBy("zone_type", "vehicle_type").agg(
+        F.count(F.lit(1)).alias("rides"),
+        avg_round(SURGE, 2).alias("avg_surge"),
+        cancel_rate_pct().alias("cancel_rate_pct"),
+        round_to_double(F.coalesce(F.sum(F.when(_completed(), F.col("final_fare"))), F.lit(0)), 0).alias(
+            "completed_revenue"
+        ),
+    )
+
+
+def rider_return_after_surge_cancel(rides: DataFrame, days: int = 7) -> DataFrame:
+    """Of the riders with a surge cancellation, how many booked again (any
+    ride, any status) strictly after one of those cancellations and at most
+    ``days`` days later.
+
+    One row: ``riders_with_surge_cancel``, ``riders_returned`` and
+    ``pct_returned`` (2 dp).
+
+    No rider's rides are gathered in one place and no pairs of rides are
+    formed.  Rides are reduced to one row per rider and calendar day
+    (earliest and latest ride, earliest and latest surge cancellation).
+    For a cancellation on day D, a ride later on day D or on days D+1 to
+    D+days-1 always falls within the limit, a ride on day D+days does when
+    it is no later than the day's last cancellation plus ``days`` days, and
+    later days never do.  So each rider-day of rides is shifted by 1 to
+    ``days`` days and joined to the rider-days with cancellations on
+    (rider, day): at most ``days`` rows meet per key.
+    """
+    ts = F.col("request_timestamp")
+    per_day = (
+        rides.where(F.col("rider_id").isNotNull() & ts.isNotNull())
+        .groupBy("rider_id", F.to_date(ts).alias("day"))
+        .agg(
+            F.min(ts).alias("first_ride"),
+            F.max(ts).alias("last_ride"),
+            F.min(F.when(surge_cancel(), ts)).alias("first_cancel"),
+            F.max(F.when(surge_cancel(), ts)).alias("last_cancel"),
+        )
+    )
+    cancel_days = per_day.where(F.col("first_cancel").isNotNull()).select(
+        "rider_id",
+        "day",
+        "last_cancel",
+        (F.col("last_ride") > F.col("first_cancel")).alias("same_day"),
+    )
+    later = per_day.select(
+        "rider_id",
+        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("shift"),
+        "day",
+        "first_ride",
+    ).select("rider_id", F.date_sub("day", F.col("shift")).alias("day"), "shift", "first_ride")
+    limit = F.col("last_cancel") + F.make_dt_interval(F.lit(days))
+    returned_days = (
+        later.join(cancel_days.select("rider_id", "day", "last_cancel"), ["rider_id", "day"])
+        .where((F.col("shift") < days) | (F.col("first_ride") <= limit))
+        .select("rider_id")
+        .unionByName(cancel_days.where("same_day").select("rider_id"))
+    )
+    riders = cancel_days.select("rider_id").distinct()
+    returned = returned_days.distinct().select(F.col("rider_id"), F.lit(True).alias("_returned"))
+    flagged = riders.join(returned, "rider_id", "left")
+    n = F.count(F.lit(1))
+    back = F.count_if(F.col("_returned").isNotNull())
+    return flagged.agg(
+        n.alias("riders_with_surge_cancel"),
+        back.alias("riders_returned"),
+        round_to_double(mean_exact(back * 100, n), 2).alias("pct_returned"),
+    )
+
+
 def daily_zone_metrics(rides: DataFrame) -> DataFrame:
     """Per zone and request date: rides, completions, cancel rate, completed
     revenue and surge revenue (2 dp, 0 if none) and mean multiplier (4 dp)."""

@@ -122,6 +122,44 @@ def surge_vs_cap(rides: DataFrame, caps: dict[str, float] | None = None) -> Data
     )
 
 
+def cap_breach_share(rides: DataFrame, caps: dict[str, float] | None = None) -> DataFrame:
+    """Per zone type: how many rides, and how much completed revenue, sit
+    strictly above the zone type's recommended cap, to size what a cap
+    would touch before it is set.
+
+    Columns: ``recommended_cap``, ``rides``, ``rides_above_cap``,
+    ``pct_rides_above_cap`` (1 dp), ``completed_revenue`` (0 dp, 0 if none),
+    ``revenue_above_cap`` (0 dp) and ``pct_revenue_above_cap`` (1 dp, NULL
+    without completed revenue).  A zone type without a cap has NULL breach
+    figures.  One aggregate; the cap is a literal CASE on the zone type.
+    """
+    caps = DEFAULT_CAPS if caps is None else caps
+    cap = cap_lookup(F.col("zone_type"), caps)
+    above = F.col(SURGE) > cap
+    done = _completed()
+    per_type = rides.groupBy("zone_type").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(above).alias("_above"),
+        F.coalesce(F.sum(F.when(done, F.col("final_fare"))), F.lit(0)).cast("decimal(28,6)").alias("_rev"),
+        F.coalesce(F.sum(F.when(done & above, F.col("final_fare"))), F.lit(0)).cast("decimal(28,6)").alias("_rev_above"),
+    )
+    has_cap = cap.isNotNull()
+    return per_type.select(
+        "zone_type",
+        cap.cast("double").alias("recommended_cap"),
+        "rides",
+        F.when(has_cap, F.col("_above")).alias("rides_above_cap"),
+        F.when(has_cap, round_to_double(mean_exact(F.col("_above") * 100, F.col("rides")), 1)).alias(
+            "pct_rides_above_cap"
+        ),
+        round_to_double(F.col("_rev"), 0).alias("completed_revenue"),
+        F.when(has_cap, round_to_double(F.col("_rev_above"), 0)).alias("revenue_above_cap"),
+        F.when(has_cap, round_to_double(decimal_ratio(F.col("_rev_above") * 100, F.col("_rev")), 1)).alias(
+            "pct_revenue_above_cap"
+        ),
+    )
+
+
 def _mean_diff(s1: Column, n1: Column, s2: Column, n2: Column) -> Column:
     """``s1/n1 - s2/n2`` as one exact fraction, NULL if either count is 0."""
     num = (s1 * n2.cast("decimal(12,0)") - s2 * n1.cast("decimal(12,0)")).cast("decimal(30,6)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surgelens.operators import measures
-from surgelens.plans.duck_sql import BAND5, avg_r, flat20, over_clean, pct_r, r20, rhu, scaled6, units20
+from surgelens.plans.duck_sql import BAND5, avg_r, dec_r, flat20, over_clean, pct_r, r20, rhu, scaled6, units20
 from surgelens.plans.inputs import clean_rides_of
 
 
@@ -99,6 +99,28 @@ SELECT zone_type, {rhu(scaled6('s'), 'n * 1000000', 2)} AS current_avg_surge, CA
 FROM m""")
 
 
+def surge_cap_breach_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rides and of completed revenue above each zone type's
+    recommended cap, to size a cap's impact before setting it."""
+    return measures.cap_breach_share(clean_rides_of(spark, tables_dir))
+
+
+SURGE_CAP_BREACH_SHARE_SQL = over_clean(f"""
+, m AS (SELECT zone_type, CAST({_CAP} AS DECIMAL(18,6)) AS cap, count(*) AS n,
+               count(*) FILTER (WHERE surge_multiplier > CAST({_CAP} AS DECIMAL(18,6))) AS a,
+               coalesce(sum(final_fare) FILTER (WHERE ride_status = 'Completed'), 0) AS rev,
+               coalesce(sum(final_fare) FILTER (WHERE ride_status = 'Completed'
+                                                  AND surge_multiplier > CAST({_CAP} AS DECIMAL(18,6))), 0) AS rev_a
+        FROM clean GROUP BY zone_type)
+SELECT zone_type, CAST(cap AS DOUBLE) AS recommended_cap, n AS rides,
+       CASE WHEN cap IS NOT NULL THEN a END AS rides_above_cap,
+       CASE WHEN cap IS NOT NULL THEN {pct_r('a', 'n', 1)} END AS pct_rides_above_cap,
+       {dec_r('rev', 0)} AS completed_revenue,
+       CASE WHEN cap IS NOT NULL THEN {dec_r('rev_a', 0)} END AS revenue_above_cap,
+       CASE WHEN cap IS NOT NULL THEN {rhu(scaled6('100 * rev_a'), scaled6('rev'), 1)} END AS pct_revenue_above_cap
+FROM m""")
+
+
 def weather_event_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean multiplier of each weather and event value and its uplift over
     clear weather and ordinary days."""
