@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surgelens.schemas import FACT_SCHEMA
 from surgelens.sources.tables import NO_NULL_TOKEN
@@ -71,7 +72,8 @@ def export_fact_csv(frame: DataFrame, path: str) -> None:
 
 def read_fact_csv(spark, path: str) -> DataFrame:
     """Read files written by :func:`export_fact_csv` back with the fact schema."""
-    schema = FACT_SCHEMA.add("request_date", "date")
+    # A new schema: StructType.add would extend the shared FACT_SCHEMA in place.
+    schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("request_date", T.DateType())])
     return (
         spark.read.schema(schema)
         .option("header", "true")

@@ -52,6 +52,17 @@ def test_fact_csv_export_round_trip(spark, tiny_dir):
     assert len(dates) == frame.select("request_date").distinct().count()
 
 
+def test_reading_the_export_leaves_the_fact_schema_alone(spark, tiny_dir):
+    from surgelens.schemas import FACT_SCHEMA
+
+    out = os.path.join(scratch(), "bi")
+    export_fact_csv(cleaning.export_fact_for_bi(spark, tiny_dir), out)
+    before = list(FACT_SCHEMA.fieldNames())
+    read_fact_csv(spark, out)
+    read_fact_csv(spark, out)
+    assert FACT_SCHEMA.fieldNames() == before
+
+
 def test_partitioned_rewrite_replaces_only_covered_dates(spark, small_dir):
     daily = insight_jobs.daily_zone_metrics(spark, small_dir)
     out = os.path.join(scratch(), "daily")
