@@ -233,9 +233,9 @@ def rider_return_after_surge_cancel(rides: DataFrame, days: int = 7) -> DataFram
     For a cancellation on day D, a ride later on day D or on days D+1 to
     D+days-1 always falls within the limit, a ride on day D+days does when
     it is no later than the day's last cancellation plus ``days`` days, and
-    later days never do.  So each rider-day of rides is shifted by 1 to
-    ``days`` days and joined to the rider-days with cancellations on
-    (rider, day): at most ``days`` rows meet per key.
+    later days never do.  So each rider-day with a cancellation (few of
+    them) is shifted forward by 1 to ``days`` days and joined to the
+    rider-days on (rider, day): at most ``days`` rows meet per key.
     """
     ts = F.col("request_timestamp")
     per_day = (
@@ -248,30 +248,25 @@ def rider_return_after_surge_cancel(rides: DataFrame, days: int = 7) -> DataFram
             F.max(F.when(surge_cancel(), ts)).alias("last_cancel"),
         )
     )
-    cancel_days = per_day.where(F.col("first_cancel").isNotNull()).select(
-        "rider_id",
-        "day",
-        "last_cancel",
-        (F.col("last_ride") > F.col("first_cancel")).alias("same_day"),
-    )
-    later = per_day.select(
-        "rider_id",
-        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("shift"),
-        "day",
-        "first_ride",
-    ).select("rider_id", F.date_sub("day", F.col("shift")).alias("day"), "shift", "first_ride")
+    cancel_days = per_day.where(F.col("first_cancel").isNotNull())
+    ahead = cancel_days.select(
+        "rider_id", "day", "last_cancel", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("shift")
+    ).select("rider_id", F.date_add("day", F.col("shift")).alias("day"), "shift", "last_cancel")
     limit = F.col("last_cancel") + F.make_dt_interval(F.lit(days))
     returned_days = (
-        later.join(cancel_days.select("rider_id", "day", "last_cancel"), ["rider_id", "day"])
+        ahead.join(per_day.select("rider_id", "day", "first_ride"), ["rider_id", "day"])
         .where((F.col("shift") < days) | (F.col("first_ride") <= limit))
         .select("rider_id")
-        .unionByName(cancel_days.where("same_day").select("rider_id"))
+        .unionByName(cancel_days.where(F.col("last_ride") > F.col("first_cancel")).select("rider_id"))
+    )
+    # One mark per cancellation day and per return found; a rider returned
+    # when any mark says so.
+    marks = cancel_days.select("rider_id", F.lit(False).alias("_returned")).unionByName(
+        returned_days.select("rider_id", F.lit(True).alias("_returned"))
     )
-    riders = cancel_days.select("rider_id").distinct()
-    returned = returned_days.distinct().select(F.col("rider_id"), F.lit(True).alias("_returned"))
-    flagged = riders.join(returned, "rider_id", "left")
+    flagged = marks.groupBy("rider_id").agg(F.max("_returned").alias("_returned"))
     n = F.count(F.lit(1))
-    back = F.count_if(F.col("_returned").isNotNull())
+    back = F.count_if(F.col("_returned"))
     return flagged.agg(
         n.alias("riders_with_surge_cancel"),
         back.alias("riders_returned"),
