@@ -158,21 +158,21 @@ def iqr_bounds(
 def null_outliers(rides: DataFrame, bounds: DataFrame, cols: list[str] = OUTLIER_COLUMNS) -> DataFrame:
     """Set values strictly outside their bounds to NULL; rows are kept.
 
-    ``bounds`` is the single row of :func:`iqr_bounds`; each bound enters
-    as a scalar subquery, which Spark computes once (the subqueries over the
-    same row are merged) and inlines as a constant.  Values on a bound stay.
+    ``bounds`` is the single row of :func:`iqr_bounds`.  It enters as one
+    scalar subquery (a struct of all bounds), which Spark computes once and
+    reuses wherever the result is read.  Values on a bound stay.
     """
-    fixed = {}
-    for c in cols:
-        lower = bounds.select(f"{c}_lower").scalar()
-        upper = bounds.select(f"{c}_upper").scalar()
-        fixed[c] = (
-            F.when((F.col(c) < lower) | (F.col(c) > upper), F.lit(None))
-            .otherwise(F.col(c))
-            .cast(rides.schema[c].dataType)
-            .alias(c)
-        )
-    return rides.select(*[fixed.get(c, F.col(c)) for c in rides.columns])
+    names = [f"{c}_{side}" for c in cols for side in ("lower", "upper")]
+    with_bounds = rides.withColumn("_bounds", bounds.select(F.struct(*names)).scalar())
+    b = F.col("_bounds")
+    fixed = {
+        c: F.when((F.col(c) < b[f"{c}_lower"]) | (F.col(c) > b[f"{c}_upper"]), F.lit(None))
+        .otherwise(F.col(c))
+        .cast(rides.schema[c].dataType)
+        .alias(c)
+        for c in cols
+    }
+    return with_bounds.select(*[fixed.get(c, F.col(c)) for c in rides.columns])
 
 
 def null_zero(rides: DataFrame, col: str = "distance_km") -> DataFrame:
