@@ -219,6 +219,43 @@ def vehicle_zone_type_summary(rides: DataFrame) -> DataFrame:
     )
 
 
+# Driver ETA bands in minutes: (lower edge, label); each band holds its
+# lower edge and stops below the next one.
+ETA_BANDS = [(0, "0-3 min"), (3, "3-6 min"), (6, "6-10 min"), (10, "10-15 min"), (15, "15+ min")]
+
+
+def eta_band(c: str | Column = "driver_eta_min", bands: Sequence[tuple[float, str]] = ETA_BANDS) -> Column:
+    """Label of the ETA band holding the value; NULL stays NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    expr = F.when(c.isNull(), F.lit(None).cast("string"))
+    for (_, label), (upper, _) in zip(bands[:-1], bands[1:]):
+        expr = expr.when(c < F.lit(upper), F.lit(label))
+    return expr.otherwise(F.lit(bands[-1][1]))
+
+
+def surge_cancel_by_eta_band(rides: DataFrame) -> DataFrame:
+    """Per zone type and driver ETA band: rides, mean multiplier (2 dp),
+    the share of rides the rider cancelled over a high surge fare and the
+    share the rider cancelled for any reason (1 dp each).  If surge
+    cancellations stay flat while all rider cancellations climb with the
+    wait, the fare is not what drives riders away."""
+    rider_cancel = F.col("ride_status") == F.lit("Cancelled_By_Rider")
+    per = rides.groupBy("zone_type", eta_band().alias("eta_band")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        avg_round(SURGE, 2).alias("avg_surge"),
+        F.count_if(surge_cancel()).alias("_surge_cancels"),
+        F.count_if(rider_cancel).alias("_rider_cancels"),
+    )
+    return per.select(
+        "zone_type",
+        "eta_band",
+        "rides",
+        "avg_surge",
+        round_to_double(mean_exact(F.col("_surge_cancels") * 100, F.col("rides")), 1).alias("surge_cancel_pct"),
+        round_to_double(mean_exact(F.col("_rider_cancels") * 100, F.col("rides")), 1).alias("rider_cancel_pct"),
+    )
+
+
 def rider_return_after_surge_cancel(rides: DataFrame, days: int = 7) -> DataFrame:
     """Of the riders with a surge cancellation, how many booked again (any
     ride, any status) strictly after one of those cancellations and at most

@@ -160,6 +160,30 @@ def cap_breach_share(rides: DataFrame, caps: dict[str, float] | None = None) ->
     )
 
 
+def city_hour_cap_breach(rides: DataFrame, caps: dict[str, float] | None = None) -> DataFrame:
+    """Per city and hour of day: rides, rides of zone types that have a cap,
+    rides strictly above their zone type's cap and their share of the capped
+    rides (1 dp; NULL without capped rides), to see whether one cap per zone
+    type fits every hour or should vary over the day."""
+    caps = DEFAULT_CAPS if caps is None else caps
+    cap = cap_lookup(F.col("zone_type"), caps)
+    per = rides.groupBy("city", F.hour("request_timestamp").cast("bigint").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(cap.isNotNull()).alias("capped_rides"),
+        F.count_if(F.col(SURGE) > cap).alias("rides_above_cap"),
+    )
+    return per.select(
+        "city",
+        "hour_of_day",
+        "rides",
+        "capped_rides",
+        "rides_above_cap",
+        round_to_double(mean_exact(F.col("rides_above_cap") * 100, F.col("capped_rides")), 1).alias(
+            "pct_above_cap"
+        ),
+    )
+
+
 def _mean_diff(s1: Column, n1: Column, s2: Column, n2: Column) -> Column:
     """``s1/n1 - s2/n2`` as one exact fraction, NULL if either count is 0."""
     num = (s1 * n2.cast("decimal(12,0)") - s2 * n1.cast("decimal(12,0)")).cast("decimal(30,6)")

@@ -121,6 +121,22 @@ SELECT zone_type, CAST(cap AS DOUBLE) AS recommended_cap, n AS rides,
 FROM m""")
 
 
+def city_hour_cap_breach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides above their zone type's recommended cap per city and hour of
+    day, to see whether a cap should vary over the day."""
+    return measures.city_hour_cap_breach(clean_rides_of(spark, tables_dir))
+
+
+CITY_HOUR_CAP_BREACH_SQL = over_clean(f"""
+, m AS (SELECT city, CAST(hour(request_timestamp) AS BIGINT) AS hour_of_day, count(*) AS rides,
+               count(*) FILTER (WHERE ({_CAP}) IS NOT NULL) AS capped_rides,
+               count(*) FILTER (WHERE surge_multiplier > CAST({_CAP} AS DECIMAL(18,6))) AS rides_above_cap
+        FROM clean GROUP BY ALL)
+SELECT city, hour_of_day, rides, capped_rides, rides_above_cap,
+       {pct_r('rides_above_cap', 'capped_rides', 1)} AS pct_above_cap
+FROM m""")
+
+
 def weather_event_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean multiplier of each weather and event value and its uplift over
     clear weather and ordinary days."""

@@ -96,3 +96,11 @@ def test_cap_breach_is_strictly_above_the_cap(spark):
     assert res.pct_revenue_above_cap == 75.0
     unknown = out["Unknown"]
     assert unknown.recommended_cap is None and unknown.rides_above_cap is None and unknown.completed_revenue == 10.0
+
+
+def test_eta_band_edges(spark):
+    schema = StructType([StructField("driver_eta_min", DecimalType(18, 6))])
+    values = [None, Decimal("0"), Decimal("2.999999"), Decimal("3"), Decimal("9.5"), Decimal("15"), Decimal("42")]
+    df = spark.createDataFrame([(v,) for v in values], schema)
+    labels = [r.b for r in df.select(insights.eta_band().alias("b")).collect()]
+    assert labels == [None, "0-3 min", "0-3 min", "3-6 min", "6-10 min", "15+ min", "15+ min"]
