@@ -40,7 +40,8 @@ def write_fact(rides: DataFrame, path: str, fmt: str = "parquet", partition_by_d
         export_fact_csv(rides.withColumn("request_date", F.to_date("request_timestamp")), path)
         return
     if partition_by_date:
-        write_table(rides.withColumn("request_date", F.to_date("request_timestamp")), path, ["request_date"])
+        dated = rides.withColumn("request_date", F.to_date("request_timestamp"))
+        write_table(by_date_ranges(dated), path, ["request_date"])
     else:
         write_table(rides, path)
 
@@ -59,10 +60,22 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def by_date_ranges(frame: DataFrame) -> DataFrame:
+    """Rows range-partitioned on ``(request_date, ride_id)`` for a write
+    partitioned by date.
+
+    Range partitioning samples the keys, so a date holding a large share of
+    the rides is split over as many tasks as its size needs instead of
+    landing in one, while each task still covers few dates (few files per
+    date folder).
+    """
+    return frame.repartitionByRange("request_date", "ride_id")
+
+
 def export_fact_csv(frame: DataFrame, path: str) -> None:
     """Write header CSV files, one folder per ``request_date``, replacing earlier output."""
     (
-        frame.repartition("request_date")
+        by_date_ranges(frame)
         .write.mode("overwrite")
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy("request_date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from surgelens.plans import cleaning, insight_jobs
 from surgelens.schemas import RAW_COLUMNS
 from surgelens.sources.tables import read_raw_rides, read_supply
-from surgelens.sources.writers import export_fact_csv, read_fact_csv, write_table
+from surgelens.sources.writers import export_fact_csv, read_fact_csv, write_fact, write_table
 from tests.conftest import assert_same_rows
 
 
@@ -115,3 +115,12 @@ def test_fact_values_survive_parquet_round_trip(spark, tiny_dir):
     assert back.schema == fact.schema
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
     assert isinstance(back.first().surge_multiplier, Decimal)
+
+
+def test_fact_written_by_date_round_trips(spark, tiny_dir):
+    fact = cleaning.build_rides_fact(spark, tiny_dir)
+    out = os.path.join(scratch(), "fact")
+    write_fact(fact, out, partition_by_date=True)
+    back = spark.read.parquet(out)
+    assert_same_rows(back.select(*fact.columns).collect(), fact.collect())
+    assert back.where(F.col("request_date") != F.to_date("request_timestamp")).count() == 0
