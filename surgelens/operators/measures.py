@@ -23,6 +23,7 @@ from surgelens.functions.expressions import (
     mean_exact,
     round_to_double,
     surge_band,
+    surge_cancel,
 )
 
 SURGE = "surge_multiplier"
@@ -160,6 +161,44 @@ def cap_breach_share(rides: DataFrame, caps: dict[str, float] | None = None) ->
     )
 
 
+def cap_what_if(rides: DataFrame, caps: dict[str, float] | None = None) -> DataFrame:
+    """Per zone type: completed revenue as it was and as it would have been
+    had every multiplier above the recommended cap been cut to the cap
+    (the ride's flat fare times the cap), the change in percent, and the
+    surge cancellations at multipliers above the cap that a cap might have
+    avoided.  Weighs the revenue a cap gives up against the riders it may
+    keep.
+
+    Columns: ``recommended_cap``, ``completed_revenue`` and
+    ``capped_revenue`` (0 dp), ``revenue_change_pct`` (1 dp) and
+    ``surge_cancels_above_cap``; the last three are NULL without a cap.
+    The cap is constant within a zone type, so it multiplies the summed
+    flat fares once per zone type rather than once per ride.
+    """
+    caps = DEFAULT_CAPS if caps is None else caps
+    cap = cap_lookup(F.col("zone_type"), caps)
+    above = F.col(SURGE) > cap
+    done = _completed()
+    per = rides.groupBy("zone_type").agg(
+        F.coalesce(F.sum(F.when(done, F.col("final_fare"))), F.lit(0)).cast("decimal(28,6)").alias("_rev"),
+        F.coalesce(F.sum(F.when(done & ~above, F.col("final_fare"))), F.lit(0)).cast("decimal(30,6)").alias("_below"),
+        F.coalesce(F.sum(F.when(done & above, flat_fare())), F.lit(0)).alias("_flat_above"),
+        F.count_if(surge_cancel() & above).alias("_cancels_above"),
+    )
+    capped = (F.col("_below") + (F.col("_flat_above") * cap).cast("decimal(30,7)")).alias("_capped")
+    return per.select("zone_type", "_rev", "_cancels_above", cap.alias("_cap"), capped).select(
+        "zone_type",
+        F.col("_cap").cast("double").alias("recommended_cap"),
+        round_to_double(F.col("_rev"), 0).alias("completed_revenue"),
+        F.when(F.col("_cap").isNotNull(), round_to_double(F.col("_capped"), 0)).alias("capped_revenue"),
+        F.when(
+            F.col("_cap").isNotNull(),
+            round_to_double(decimal_ratio((F.col("_capped") - F.col("_rev")) * 100, F.col("_rev")), 1),
+        ).alias("revenue_change_pct"),
+        F.when(F.col("_cap").isNotNull(), F.col("_cancels_above")).alias("surge_cancels_above_cap"),
+    )
+
+
 def city_hour_cap_breach(rides: DataFrame, caps: dict[str, float] | None = None) -> DataFrame:
     """Per city and hour of day: rides, rides of zone types that have a cap,
     rides strictly above their zone type's cap and their share of the capped

@@ -121,6 +121,34 @@ SELECT zone_type, CAST(cap AS DOUBLE) AS recommended_cap, n AS rides,
 FROM m""")
 
 
+def surge_cap_what_if(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue per zone type with multipliers above the recommended
+    cap cut to it, beside the surge cancellations above the cap."""
+    return measures.cap_what_if(clean_rides_of(spark, tables_dir))
+
+
+# The capped part is the summed flat fares (1e-20 units) times the cap
+# (1e-6 units), rounded half up to 7 places as a decimal product would be.
+_CAPPED7 = "(scaled_below * 10 + (2 * flat_above * cap6 + CAST('10000000000000000000' AS HUGEINT)) // CAST('20000000000000000000' AS HUGEINT))"
+
+SURGE_CAP_WHAT_IF_SQL = over_clean(f"""
+, m AS (SELECT zone_type, CAST({_CAP} AS DECIMAL(18,6)) AS cap,
+               coalesce(sum(final_fare) FILTER (WHERE ride_status = 'Completed'), 0) AS rev,
+               {scaled6("coalesce(sum(final_fare) FILTER (WHERE ride_status = 'Completed' AND NOT (surge_multiplier > CAST(" + _CAP + " AS DECIMAL(18,6)))), 0)")} AS scaled_below,
+               coalesce(sum({flat20()}) FILTER (WHERE ride_status = 'Completed'
+                                                  AND surge_multiplier > CAST({_CAP} AS DECIMAL(18,6))), 0) AS flat_above,
+               count(*) FILTER (WHERE ride_status = 'Cancelled_By_Rider' AND cancel_reason = 'High_Surge_Fare'
+                                  AND surge_multiplier > CAST({_CAP} AS DECIMAL(18,6))) AS cancels_above
+        FROM clean GROUP BY zone_type),
+c AS (SELECT *, {scaled6('cap')} AS cap6 FROM m)
+SELECT zone_type, CAST(cap AS DOUBLE) AS recommended_cap, {dec_r('rev', 0)} AS completed_revenue,
+       CASE WHEN cap IS NOT NULL THEN {rhu(_CAPPED7, '10000000', 0)} END AS capped_revenue,
+       CASE WHEN cap IS NOT NULL THEN {rhu(f"100 * ({_CAPPED7} - {scaled6('rev')} * 10)", f"{scaled6('rev')} * 10", 1)} END
+         AS revenue_change_pct,
+       CASE WHEN cap IS NOT NULL THEN cancels_above END AS surge_cancels_above_cap
+FROM c""")
+
+
 def city_hour_cap_breach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides above their zone type's recommended cap per city and hour of
     day, to see whether a cap should vary over the day."""

@@ -104,3 +104,28 @@ def test_eta_band_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], schema)
     labels = [r.b for r in df.select(insights.eta_band().alias("b")).collect()]
     assert labels == [None, "0-3 min", "0-3 min", "3-6 min", "6-10 min", "15+ min", "15+ min"]
+
+
+def test_cap_what_if_cuts_fares_above_the_cap(spark):
+    schema = StructType(
+        [
+            StructField("zone_type", StringType()),
+            StructField("surge_multiplier", DecimalType(18, 6)),
+            StructField("ride_status", StringType()),
+            StructField("cancel_reason", StringType()),
+            StructField("final_fare", DecimalType(18, 6)),
+        ]
+    )
+    rows = [
+        ("Residential", Decimal("1.5"), "Completed", None, Decimal("150")),  # at the cap: kept
+        ("Residential", Decimal("2.0"), "Completed", None, Decimal("200")),  # flat 100, capped to 150
+        ("Residential", Decimal("1.9"), "Cancelled_By_Rider", "High_Surge_Fare", Decimal("95")),
+        ("Residential", Decimal("1.2"), "Cancelled_By_Rider", "High_Surge_Fare", Decimal("60")),
+        ("Unknown", Decimal("3.0"), "Completed", None, Decimal("30")),
+    ]
+    out = {r.zone_type: r for r in measures.cap_what_if(spark.createDataFrame(rows, schema)).collect()}
+    res = out["Residential"]
+    assert (res.completed_revenue, res.capped_revenue, res.revenue_change_pct) == (350.0, 300.0, -14.3)
+    assert res.surge_cancels_above_cap == 1
+    unknown = out["Unknown"]
+    assert (unknown.completed_revenue, unknown.capped_revenue, unknown.surge_cancels_above_cap) == (30.0, None, None)
