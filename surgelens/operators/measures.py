@@ -261,8 +261,12 @@ def context_uplift(
                 part = per_value[c].eqNullSafe(ref[f"_ref_{c}"])
                 cond = part if cond is None else cond & part
             joined = per_value.join(ref, cond, "left")
+            base_s, base_n = F.col("_bs"), F.col("_bn")
         else:
-            joined = per_value.join(ref, how="left")
+            # One baseline row overall: its sums enter as scalar subqueries
+            # (NULL when the baseline value never occurs).
+            joined = per_value
+            base_s, base_n = ref.select("_bs").scalar(), ref.select("_bn").scalar()
         parts.append(
             joined.select(
                 *by,
@@ -270,7 +274,7 @@ def context_uplift(
                 "value",
                 F.col("_n").alias("rides"),
                 round_to_double(mean_exact(F.col("_s"), F.col("_n")), 2).alias("avg_surge"),
-                round_to_double(_mean_diff(F.col("_s"), F.col("_n"), F.col("_bs"), F.col("_bn")), 2).alias("uplift"),
+                round_to_double(_mean_diff(F.col("_s"), F.col("_n"), base_s, base_n), 2).alias("uplift"),
             )
         )
     out = parts[0]

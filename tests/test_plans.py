@@ -1,6 +1,7 @@
 """Plan shape: every batch job stays inside the JVM (no Python evaluation),
-builds no Cartesian product, pushes its filters into the Parquet scan, and
-the per-ride comparison uses no window over a whole zone type."""
+builds no Cartesian product or nested-loop join, pushes its filters into
+the Parquet scan, and the per-ride comparison uses no window over a whole
+zone type."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ import pytest
 from surgelens.plans import analyses, approx_jobs
 from tests.test_jobs_against_sql import MODULES
 
-FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "PythonUDF"]
+FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
 
 
 def _jobs():
