@@ -47,3 +47,11 @@ def test_analysis_reads_only_needed_columns(spark, small_dir):
     plan = analyses.surge_by_city(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<city:string,surge_multiplier:decimal(18,6)>" in scan
+
+
+def test_dedupe_combines_map_side_without_a_window(spark, small_dir):
+    from surgelens.operators.clean import typed_rides
+    from surgelens.sources.tables import raw_rides
+
+    plan = typed_rides(raw_rides(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "Window" not in plan
