@@ -117,7 +117,12 @@ class TypedRideStream:
         firsts = first_per_key(batch, "ride_id", ARRIVAL)
         seen = self._earlier(spark, "typed", batch_id)
         if seen is not None:
-            firsts = firsts.join(seen.select("ride_id"), "ride_id", "left_anti")
+            # Earlier admissions among this batch's ids.  The batch's ids are
+            # the build side of the semi join (broadcast by adaptive execution
+            # when they are small), so earlier ids are filtered where they are
+            # read rather than shuffled; only the few matches meet the anti join.
+            already = seen.select("ride_id").join(firsts.select("ride_id"), "ride_id", "left_semi")
+            firsts = firsts.join(already, "ride_id", "left_anti")
         typed = firsts.select(*cast_columns(firsts, self.strict), *ARRIVAL)
         self._write(typed, "typed", batch_id)
         admitted = spark.read.parquet(self.path("typed", batch_id))
