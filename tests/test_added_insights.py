@@ -129,3 +129,23 @@ def test_cap_what_if_cuts_fares_above_the_cap(spark):
     assert res.surge_cancels_above_cap == 1
     unknown = out["Unknown"]
     assert (unknown.completed_revenue, unknown.capped_revenue, unknown.surge_cancels_above_cap) == (30.0, None, None)
+
+
+def test_city_hour_breach_share_is_null_without_capped_rides(spark):
+    schema = StructType(
+        [
+            StructField("city", StringType()),
+            StructField("zone_type", StringType()),
+            StructField("request_timestamp", TimestampNTZType()),
+            StructField("surge_multiplier", DecimalType(18, 6)),
+        ]
+    )
+    rows = [
+        ("A", "Unknown", datetime(2024, 1, 1, 8), Decimal("3.0")),
+        ("A", "Airport", datetime(2024, 1, 1, 9), Decimal("2.2")),
+        ("A", "Airport", datetime(2024, 1, 1, 9, 30), Decimal("2.3")),
+        ("A", "Business", datetime(2024, 1, 1, 9, 45), Decimal("1.0")),
+    ]
+    out = {r.hour_of_day: r for r in measures.city_hour_cap_breach(spark.createDataFrame(rows, schema)).collect()}
+    assert (out[8].rides, out[8].capped_rides, out[8].rides_above_cap, out[8].pct_above_cap) == (1, 0, 0, None)
+    assert (out[9].rides, out[9].capped_rides, out[9].rides_above_cap, out[9].pct_above_cap) == (3, 3, 1, 33.3)
