@@ -36,6 +36,7 @@ from surgelens.functions.expressions import (
     surge_band,
     surge_cancel,
 )
+from surgelens.operators.sizing import broadcast_if_small
 
 SURGE = "surge_multiplier"
 FARE = "final_fare"
@@ -198,9 +199,10 @@ def ride_vs_zone_avg(rides: DataFrame, ordered: bool = False) -> DataFrame:
     Built as an aggregate joined back on the zone type (NULL-safe, so the
     NULL type is its own group) instead of a window over each type: a window
     would send every ride of a type to one task.  The aggregate has one row
-    per type; adaptive execution broadcasts it.
+    per type and is broadcast behind a row-count check, so the rides are
+    never shuffled on a handful of zone-type keys.
     """
-    means = zone_type_means(rides).withColumnRenamed("zone_type", "_zt")
+    means = broadcast_if_small(zone_type_means(rides).withColumnRenamed("zone_type", "_zt"))
     joined = rides.join(means, rides["zone_type"].eqNullSafe(means["_zt"]), "left")
     n = F.col("_n").cast("decimal(12,0)")
     diff = F.try_divide((F.col(SURGE) * n - F.col("_sum")).cast("decimal(28,6)"), n)

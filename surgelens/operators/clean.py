@@ -32,6 +32,7 @@ from surgelens.functions.expressions import (
     strict_decimal,
     strict_int,
 )
+from surgelens.operators.sizing import broadcast_if_small
 from surgelens.schemas import RAW_COLUMNS
 
 # Columns whose outliers are nulled, and lower-bound floors per column.
@@ -201,10 +202,10 @@ def impute_group_median(
     """Fill NULLs with the median of the row's group (plain equality, so a
     NULL group, or a group without values, stays NULL).
 
-    The medians table has one row per distinct group value.  It is joined
-    without a hint: adaptive execution measures it after it is computed and
-    broadcasts it when small, which it is for zone types; otherwise the
-    join stays a shuffle join with skew splitting.
+    The medians table has one row per distinct group value.  It is
+    broadcast when a row count shows it is small, which it is for zone
+    types, so the rides are never shuffled on a handful of keys; otherwise
+    the join stays a shuffle join with skew splitting.
     """
     if medians is None:
         medians = group_medians(rides, cols, by)
@@ -212,7 +213,7 @@ def impute_group_median(
         F.col(by).alias("_group"),
         *[F.col(f"med_{c}").cast(MEDIAN_TYPE).alias(f"_med_{c}") for c in cols],
     )
-    joined = rides.join(med, rides[by] == med["_group"], "left")
+    joined = rides.join(broadcast_if_small(med), rides[by] == med["_group"], "left")
     out = [
         F.coalesce(F.col(c), F.col(f"_med_{c}")).cast(rides.schema[c].dataType).alias(c) if c in cols else rides[c]
         for c in rides.columns
