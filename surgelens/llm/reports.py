@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgelens.llm import byte_bpe, license_scan, maxscore, packing, quality, token_lengths
+from surgelens.llm import byte_bpe, license_scan, maxscore, packing, quality, repeats, token_lengths
 from surgelens.llm.storage import ship_package, stored
 from surgelens.llm.token_ids import ranks_path
 
@@ -65,7 +65,16 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """How much of each document is text that occurs elsewhere too."""
+    cut = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        (F.length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
