@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgelens.llm import byte_bpe, license_scan, maxscore, packing, quality, repeats, token_lengths
+from surgelens.llm import byte_bpe, license_scan, maxscore, packing, quality, repeats, similar_sets, token_lengths
 from surgelens.llm.storage import ship_package, stored
 from surgelens.llm.token_ids import ranks_path
 
@@ -61,7 +61,8 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Components of documents that share 85 % of their four-word n-grams."""
+    return similar_sets.similar_groups(table(spark, tables_dir, "documents"), words=4, percent=85).drop("text_key")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
