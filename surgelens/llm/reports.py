@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgelens.llm import byte_bpe, license_scan, maxscore, packing, quality, repeats, similar_sets, token_lengths
+from surgelens.llm import byte_bpe, disclosure, license_scan, maxscore, packing, quality, repeats, similar_sets, token_lengths
 from surgelens.llm.storage import ship_package, stored
 from surgelens.llm.token_ids import ranks_path
 
@@ -79,4 +79,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Where each document holds personal data or terms that reveal it."""
+    found = disclosure.sanitise(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        *map(count, ["email", "ip", "card", "phone"]),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
