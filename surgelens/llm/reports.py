@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgelens.llm import byte_bpe, disclosure, license_scan, maxscore, packing, quality, repeats, similar_sets, token_lengths
+from surgelens.llm import byte_bpe, disclosure, license_scan, likelihood, maxscore, packing, quality, repeats, similar_sets, token_lengths
 from surgelens.llm.storage import ship_package, stored
 from surgelens.llm.token_ids import ranks_path
 
@@ -57,7 +57,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Log-likelihood of every document; a seventh is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return likelihood.score_documents(table(spark, tables_dir, "documents"), held_out)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
