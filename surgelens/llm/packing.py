@@ -94,16 +94,19 @@ class OpenSequences:
         return sequence, self.capacity - space
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES, pieces_per_task: int = PIECES_PER_TASK, spread: bool = True) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``.
 
-    ``pieces`` needs a ``length`` column between 1 and ``capacity`` and should
-    be a stored table, as it is counted first.  Each task packs about
-    ``pieces_per_task`` pieces and leaves at most ``open_sequences`` partly
-    filled sequences; memory does not grow with the pieces.
+    ``pieces`` needs a ``length`` column between 1 and ``capacity``.  Each task
+    leaves at most ``open_sequences`` partly filled sequences; memory does not
+    grow with the pieces.  With ``spread`` a task packs about
+    ``pieces_per_task`` pieces, for which ``pieces`` is counted first and
+    should be a stored table of short rows.  Otherwise pieces are packed where
+    they are, without a second pass, at the price of more open ends.
     """
-    tasks = max(1, math.ceil(pieces.count() / pieces_per_task))
     pieces = pieces.drop("sequence_id", "offset")
+    if spread:
+        pieces = pieces.repartition(max(1, math.ceil(pieces.count() / pieces_per_task)))
     at = pieces.columns.index("length")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,4 +119,4 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "sequence_id", "offset"])
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return pieces.repartition(tasks).mapInArrow(fill, schema)
+    return pieces.mapInArrow(fill, schema)

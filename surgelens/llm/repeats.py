@@ -99,7 +99,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     length = (F.col("windows") + LENGTH - 1).cast("int")
     piece = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, length)
     groups = max(1, math.ceil((texts.agg(F.sum(length)).first()[0] or 0) / GROUP_BYTES))
-    pieces = keyed.join(small_side(texts, 1_000_000), ["doc_id", "text_key"]).select("anchor", "content", "windows", piece.alias("piece"))
+    places = small_side(texts.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), 1_000_000)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    pieces = keyed.join(places, same).select("anchor", "content", "windows", piece.alias("piece"))
     found = pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInPandas(_compare, "anchor long, content long, first long, last long")
     found = found.unionByName(texts.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last")))
     found = stored(found, "repeated")
@@ -109,14 +111,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return whole.unionByName(partly).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``docs`` with ``removed``, the byte spans covered by repeated strings,
     and ``kept``, the remaining bytes.
 
     Every copy of a repeated string goes, also within one text.  Texts are
     judged as given, not after removals.  NULL and empty texts have no spans
     and an empty ``kept``; of repeated rows nothing is kept if they are long
-    enough.  Columns named ``removed`` and ``kept`` are replaced.
+    enough.  With ``as_text`` ``kept`` is a string, without characters that
+    were cut in two.  Columns named ``removed`` and ``kept`` are replaced.
     """
     docs = docs.drop("removed", "kept")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -136,9 +139,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 edges = [0, *(e for span in merged for e in span), len(data)]
                 spans.append([{"start": a, "end": b} for a, b in merged])
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            found = [pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
+            if as_text:
+                kept = [k.decode("utf-8", "ignore") for k in kept]
+            found = [pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.string() if as_text else pa.binary())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*batch.schema.names[:-1], "removed", "kept"])
 
     joined = docs.join(small_side(ranges), (F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))) & (F.xxhash64("text") == F.col("_key")), "left")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return joined.select(*docs.columns, "ranges").mapInArrow(cut, f"{fields}, removed array<struct<start:long,end:long>>, kept binary")
+    return joined.select(*docs.columns, "ranges").mapInArrow(cut, f"{fields}, removed array<struct<start:long,end:long>>, kept {'string' if as_text else 'binary'}")

@@ -169,8 +169,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["id", "grams"])
 
     first = F.min(F.struct("doc_id", "text_key")).alias("at")
-    examples = sketches.join(shared.select("id").distinct(), "id").groupBy("id").agg(first).select("id", "at.*")
-    texts = keyed.join(small_side(stored(examples, "examples"), 500_000), ["doc_id", "text_key"]).select("id", "text")
+    examples = sketches.join(shared.select("id").distinct(), "id").groupBy("id").agg(first).select("id", F.col("at.doc_id").alias("_id"), F.col("at.text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    texts = keyed.join(small_side(stored(examples, "examples"), 1_000_000), same).select("id", "text")
     sets = stored(texts.mapInArrow(grams_of, "id long, grams binary").dropDuplicates(["id"]), "sets")
 
     leaders = shared.groupBy("part").agg(*(F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"l{i}") for i in range(LEADERS)))
