@@ -27,7 +27,7 @@ from surgelens.llm.words import BYTE_VALUES, byte_chunks, mixed, powers, running
 LENGTH = 400
 GRAM = 64
 STEP = 50
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
