@@ -62,9 +62,10 @@ def levels(percent: int, longest: int = 1 << 40) -> tuple[list[int], list[tuple[
     return first, parts
 
 
-def fragments(grams: np.ndarray, percent: int, classes: tuple[list[int], list[tuple[int, int]]]) -> np.ndarray:
+def fragments(grams: np.ndarray, percent: int, classes: tuple[list[int], list[tuple[int, int]]]) -> tuple[np.ndarray, int]:
     """Hashes of a set's fragments, in its own size class and in that of the
-    largest set it can be similar to.
+    largest set it can be similar to, and how many of them it shares at least
+    with any similar set.
 
     Empty fragments count only if the set has so many that they could be all
     that it has in common with a similar one.
@@ -73,14 +74,16 @@ def fragments(grams: np.ndarray, percent: int, classes: tuple[list[int], list[tu
     low, high = (int(np.searchsorted(first, n, "right")) - 1 for n in (len(grams), 100 * len(grams) // percent))
     sums = np.append(np.uint64(0), np.cumsum(mixed(grams), dtype=np.uint64))
     place = grams >> np.uint64(32)
-    found = []
+    found, least = [], len(grams)
     for level in range(low, high + 1):
         n, common = parts[level]
         ends = np.searchsorted(place, np.arange(n + 1, dtype=np.uint64) * np.uint64((1 << 32) // n + 1))
         keys = mixed((sums[ends[1:]] - sums[ends[:-1]]) * _odd[9] + np.arange(n, dtype=np.uint64) * _odd[10] + np.uint64(level))
         filled = ends[1:] > ends[:-1]
-        found.append(keys if n - filled.sum() >= common else keys[filled])
-    return np.concatenate(found)
+        empty = n - int(filled.sum())
+        found.append(keys if empty >= common else keys[filled])
+        least = min(least, max(1, common - empty))
+    return np.concatenate(found), least
 
 
 def _open_groups(percent: int):
@@ -151,15 +154,16 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             rows = []
             for grams in shingle_sets(batch.column(2), words):
                 name = mixed(mixed(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0] if len(grams) else None
-                rows.append((len(grams), name, fragments(grams, percent, classes).view(np.int64) if len(grams) else []))
-            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["doc_id", "text_key", "n_shingles", "id", "parts"])
+                parts, least = fragments(grams, percent, classes) if len(grams) else (grams, 0)
+                rows.append((len(grams), name, least, parts.view(np.int64)))
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["doc_id", "text_key", "n_shingles", "id", "least", "parts"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    sketches = stored(keyed.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, id long, parts array<long>"), "sketches")
+    sketches = stored(keyed.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, id long, least long, parts array<long>"), "sketches")
 
     # Equal sets have one id.  Only fragments that different sets share matter.
-    parts = sketches.where("id IS NOT NULL").select("id", F.explode("parts").alias("part"))
+    parts = sketches.where("id IS NOT NULL").select("id", "least", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("part")
     shared = stored(parts.join(small_side(stored(shared, "shared"), 2_000_000), "part").distinct(), "fragments")
 
@@ -174,9 +178,10 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     texts = keyed.join(small_side(stored(examples, "examples"), 1_000_000), same).select("id", "text")
     sets = stored(texts.mapInArrow(grams_of, "id long, grams binary").dropDuplicates(["id"]), "sets")
 
-    leaders = shared.groupBy("part").agg(*(F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"l{i}") for i in range(LEADERS)))
-    chosen = shared.join(leaders, "part").groupBy("id").agg(*(F.min_by(f"l{i}", F.xxhash64(f"l{i}", F.lit(i))).alias(f"l{i}") for i in range(LEADERS)))
-    chosen = chosen.select("id", F.explode(F.array_distinct(F.array(*(f"l{i}" for i in range(LEADERS))))).alias("group")).where("id != group")
+    leaders = shared.groupBy("part").agg(F.min("id").alias("leader"))
+    chosen = shared.join(leaders, "part").where("id != leader").groupBy("id", "leader", "least").agg(F.count("*").alias("n")).where("n >= least")
+    most = F.slice(F.sort_array(F.collect_list(F.struct("n", "leader")), False), 1, LEADERS)
+    chosen = chosen.groupBy("id").agg(most.alias("best")).select("id", F.explode("best").alias("best")).select("id", F.col("best.leader").alias("group"))
     chosen = stored(chosen, "leaders")
     links = stored(group_links(chosen, chosen.select(F.col("group").alias("id"), "group").distinct(), sets, percent), "links")
 
@@ -190,9 +195,11 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     other = shared.select("part", F.col("group").alias("other"), F.col("size").alias("other_size")).distinct()
     # The smaller group's members query the larger group.
     smaller = F.struct("size", "group") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("group"))
-    queries = stored(shared.join(other, "part").where(smaller).select("id", F.col("other").alias("group")).distinct(), "asked")
+    # A query shares at least so many fragments with the union of a group that
+    # has a similar member.
+    queries = stored(shared.join(other, "part").where(smaller).groupBy("id", "least", F.col("other").alias("group")).agg(F.count("*").alias("n")), "asked").where("n >= least")
     members = groups.join(queries.select("group").distinct(), "group").select("id", "group")
-    more = group_links(queries, members, sets, percent)
+    more = group_links(queries.select("id", "group"), members, sets, percent)
     found = connected_components(links.unionByName(more)).withColumnsRenamed({"node": "id"})
 
     rows = sketches.select("doc_id", "text_key", "n_shingles", "id").join(found, "id", "left")
