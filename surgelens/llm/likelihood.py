@@ -80,7 +80,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, word_share: np.ndarray, toke
     model = GatedModel(word_share)
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
     for i in range(ROUNDS):
-        part = texts.where((place >= share * i / ROUNDS) & (place < share * (i + 1) / ROUNDS)).repartition(trainers, "text")
+        part = texts.where((place >= share * i / ROUNDS) & (place < share * (i + 1) / ROUNDS)).repartition(trainers)
         weights = model.weights
 
         def fit(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
