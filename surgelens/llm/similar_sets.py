@@ -28,7 +28,8 @@ from surgelens.llm.words import byte_chunks, mixed, word_hashes
 
 WORDS = 5
 PERCENT = 80
-LEADERS = 3
+LEADERS = 12
+PART_LEADERS = 6
 GROUP_MEMBERS = 256
 GROUP_QUERIES = 2_000
 TASK_ROWS = 4_000
@@ -178,8 +179,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     texts = keyed.join(small_side(stored(examples, "examples"), 1_000_000), same).select("id", "text")
     sets = stored(texts.mapInArrow(grams_of, "id long, grams binary").dropDuplicates(["id"]), "sets")
 
-    leaders = shared.groupBy("part").agg(F.min("id").alias("leader"))
-    chosen = shared.join(leaders, "part").where("id != leader").groupBy("id", "leader", "least").agg(F.count("*").alias("n")).where("n >= least")
+    leaders = shared.groupBy("part").agg(*(F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"l{i}") for i in range(PART_LEADERS)))
+    leaders = leaders.select("part", F.array_distinct(F.array(*(f"l{i}" for i in range(PART_LEADERS)))).alias("leaders"))
+    chosen = shared.join(leaders, "part").select("id", "least", F.explode("leaders").alias("leader")).where("id != leader").groupBy("id", "leader", "least").agg(F.count("*").alias("n")).where("n >= least")
     most = F.slice(F.sort_array(F.collect_list(F.struct("n", "leader")), False), 1, LEADERS)
     chosen = chosen.groupBy("id").agg(most.alias("best")).select("id", F.explode("best").alias("best")).select("id", F.col("best.leader").alias("group"))
     chosen = stored(chosen, "leaders")
