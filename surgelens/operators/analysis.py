@@ -29,7 +29,6 @@ from surgelens.functions.expressions import (
     band_floor,
     cancel_rate_pct,
     day_type,
-    decimal_ratio,
     flat_fare,
     mean_exact,
     round_to_double,
@@ -106,7 +105,7 @@ def revenue_lift(rides: DataFrame, ordered: bool = False) -> DataFrame:
         "zone_type",
         round_to_double(F.col("_actual"), 0).alias("actual_revenue"),
         round_to_double(F.col("_flat"), 0).alias("flat_fare_revenue"),
-        round_to_double(decimal_ratio((F.col("_actual") - F.col("_flat")) * 100, F.col("_flat")), 1).alias(
+        round_to_double(F.try_divide((F.col("_actual") - F.col("_flat")).cast("decimal(30,12)") * 100, F.col("_flat").cast("decimal(28,12)")), 1).alias(
             "pct_lift"
         ),
     )

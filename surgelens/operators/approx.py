@@ -41,7 +41,7 @@ def approx_iqr_bounds(
         iqr = q3 - q1
         lower = q1 - F.lit(k) * iqr
         if c in floors:
-            lower = F.greatest(F.lit(float(floors[c])), lower)
+            lower = F.when(lower.isNotNull(), F.greatest(F.lit(float(floors[c])), lower))
         rows.append(
             F.struct(
                 F.lit(c).alias("column_name"),

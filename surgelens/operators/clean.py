@@ -119,6 +119,18 @@ def typed_rides(raw: DataFrame, strict: bool = True) -> DataFrame:
     return cast_rides(dedupe_rides(raw), strict)
 
 
+def value_counts(rides: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
+    """(by, _column, _value, _n): how often each value of each column occurs."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in cols]))
+    rows = rides.select(*(by or []), values.alias("_v")).select(*(by or []), "_v.*")
+    return rows.groupBy(*(by or []), "_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def value_of(col: str):
+    """The counted value where it belongs to ``col``."""
+    return F.when(F.col("_column") == F.lit(col), F.col("_value"))
+
+
 def iqr_bounds(
     rides: DataFrame,
     cols: list[str] = OUTLIER_COLUMNS,
@@ -128,14 +140,14 @@ def iqr_bounds(
     """One row with ``<col>_q1, _q3, _iqr, _lower, _upper`` for each column.
 
     Quartiles are the exact interpolated 25th and 75th percentiles of the
-    non-NULL values, all columns in one aggregate.  The aggregate keeps a
-    count per distinct value, so its memory grows with the number of
-    distinct measure values, not with rows.  Quartiles are held as
-    decimal(20,8) so the bounds are exact decimal arithmetic.
+    non-NULL values.  Rows are counted per value first, so each distinct
+    value reaches the last task once, however many tasks saw it.  Quartiles
+    are held as decimal(20,8) so the bounds are exact decimal arithmetic.  A
+    column without values has only NULL bounds.
     """
     floors = OUTLIER_FLOORS if floors is None else floors
-    quartiles = rides.agg(
-        *[F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols]
+    quartiles = value_counts(rides, cols).agg(
+        *[F.percentile(value_of(c), F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias(c) for c in cols]
     )
     out = []
     factor = F.lit(str(k)).cast("decimal(10,4)")
@@ -145,7 +157,7 @@ def iqr_bounds(
         iqr = q3 - q1
         lower = q1 - factor * iqr
         if c in floors:
-            lower = F.greatest(F.lit(floors[c]).cast(QUARTILE_TYPE), lower)
+            lower = F.when(lower.isNotNull(), F.greatest(F.lit(floors[c]).cast(QUARTILE_TYPE), lower))
         out += [
             q1.alias(f"{c}_q1"),
             q3.alias(f"{c}_q3"),
@@ -185,11 +197,11 @@ def group_medians(rides: DataFrame, cols: list[str] = IMPUTED_COLUMNS, by: str =
     """Per group: ``rows`` and the exact interpolated median of each column.
 
     NULL group values form their own group here; :func:`impute_group_median`
-    never matches it.
+    never matches it.  Rows are counted per group and value first.
     """
-    return rides.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.median(F.col(c)).alias(f"med_{c}") for c in cols],
+    return value_counts(rides, cols, [by]).groupBy(by).agg(
+        F.sum(F.when(F.col("_column") == F.lit(cols[0]), F.col("_n"))).alias("rows"),
+        *[F.percentile(value_of(c), F.lit(0.5), F.col("_n")).alias(f"med_{c}") for c in cols],
     )
 
 

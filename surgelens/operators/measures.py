@@ -226,7 +226,7 @@ def city_hour_cap_breach(rides: DataFrame, caps: dict[str, float] | None = None)
 def _mean_diff(s1: Column, n1: Column, s2: Column, n2: Column) -> Column:
     """``s1/n1 - s2/n2`` as one exact fraction, NULL if either count is 0."""
     num = (s1 * n2.cast("decimal(12,0)") - s2 * n1.cast("decimal(12,0)")).cast("decimal(30,6)")
-    den = (n1 * n2).cast("decimal(20,0)")
+    den = n1.cast("decimal(12,0)") * n2.cast("decimal(12,0)")
     return F.try_divide(num, den)
 
 

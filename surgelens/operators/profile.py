@@ -177,7 +177,7 @@ def _invalid_rules():
 
     return {
         "distance_km": present("distance_km")
-        & ~(unsigned("distance_km") & F.coalesce(F.col("distance_km").try_cast("decimal(18,6)") > 0, F.lit(False))),
+        & ~(unsigned("distance_km") & F.col("distance_km").rlike("[1-9]")),
         "driver_eta_min": present("driver_eta_min") & ~unsigned("driver_eta_min"),
         "drivers_online_zone": present("drivers_online_zone") & ~F.col("drivers_online_zone").rlike(DIGITS_ONLY),
         "final_fare": present("final_fare") & ~unsigned("final_fare"),

@@ -109,7 +109,7 @@ quartiles AS (
 bounds AS (
     SELECT d_q1, d_q3, d_q3 - d_q1 AS d_iqr, d_q1 - 1.5 * (d_q3 - d_q1) AS d_lo, d_q3 + 1.5 * (d_q3 - d_q1) AS d_hi,
            f_q1, f_q3, f_q3 - f_q1 AS f_iqr, f_q1 - 1.5 * (f_q3 - f_q1) AS f_lo, f_q3 + 1.5 * (f_q3 - f_q1) AS f_hi,
-           e_q1, e_q3, e_q3 - e_q1 AS e_iqr, greatest(CAST(0 AS DECIMAL(20,8)), e_q1 - 1.5 * (e_q3 - e_q1)) AS e_lo,
+           e_q1, e_q3, e_q3 - e_q1 AS e_iqr, CASE WHEN e_q1 IS NOT NULL THEN greatest(CAST(0 AS DECIMAL(20,8)), e_q1 - 1.5 * (e_q3 - e_q1)) END AS e_lo,
            e_q3 + 1.5 * (e_q3 - e_q1) AS e_hi
     FROM quartiles),
 nulled AS (

@@ -26,6 +26,8 @@ from surgelens.schemas import FACT_SCHEMA, RAW_TABLE
 from surgelens.sources.tables import raw_rides, supply, table_path, zones
 
 STORE_DIR = "surgelens-store"
+# Raise when a cleaning rule changes, so that tables stored before are not read.
+RULES_VERSION = "2"
 
 
 def shared_root(spark: SparkSession) -> str | None:
@@ -47,6 +49,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     summary = fs.getContentSummary(hpath)
     ident = "|".join(
         [
+            RULES_VERSION,
             fs.makeQualified(hpath).toString(),
             str(summary.getLength()),
             str(summary.getFileCount()),
