@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgelens.llm.components import connected_components
@@ -166,7 +166,10 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # Equal sets have one id.  Only fragments that different sets share matter.
     parts = sketches.where("id IS NOT NULL").select("id", "least", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("part")
-    shared = stored(parts.join(small_side(stored(shared, "shared"), 2_000_000), "part").distinct(), "fragments")
+    shared = parts.join(small_side(stored(shared, "shared"), 2_000_000), "part").distinct()
+    # A set with fewer of them than it shares with any similar one has no link.
+    held = F.count("*").over(Window.partitionBy("id"))
+    shared = stored(shared.withColumn("held", held).where("held >= least"), "fragments")
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +182,11 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     texts = keyed.join(small_side(stored(examples, "examples"), 1_000_000), same).select("id", "text")
     sets = stored(texts.mapInArrow(grams_of, "id long, grams binary").dropDuplicates(["id"]), "sets")
 
-    leaders = shared.groupBy("part").agg(*(F.min_by("id", F.xxhash64("id", F.lit(i))).alias(f"l{i}") for i in range(PART_LEADERS)))
+    # Leaders share most fragments with others: in a group of edited copies,
+    # those are nearest to the original and similar to most members.
+    typical = F.struct("held", F.xxhash64("id"))
+    nth = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PART_LEADERS))
+    leaders = shared.groupBy("part").agg(*(F.max_by("id", F.when(nth == i, typical)).alias(f"l{i}") for i in range(PART_LEADERS)))
     leaders = leaders.select("part", F.array_distinct(F.array(*(f"l{i}" for i in range(PART_LEADERS)))).alias("leaders"))
     chosen = shared.join(leaders, "part").select("id", "least", F.explode("leaders").alias("leader")).where("id != leader").groupBy("id", "leader", "least").agg(F.count("*").alias("n")).where("n >= least")
     most = F.slice(F.sort_array(F.collect_list(F.struct("n", "leader")), False), 1, LEADERS)
