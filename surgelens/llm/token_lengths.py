@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgelens.llm.storage import stored
 from surgelens.llm.token_ids import encoder
 
 BLOCK = 4096
@@ -39,7 +40,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     only block totals meet in one task: one row per 4,096 tokens of the
     longest document, however many documents there are.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")).withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    # Stored, as it is read twice and each reading would encode all texts.
+    counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "lengths").withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     tokens = F.col("n_tokens") * F.col("n_docs")
     blocks = counts.groupBy("block").agg(F.sum("n_docs").alias("docs"), F.sum(tokens).alias("tokens"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
