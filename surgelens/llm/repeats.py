@@ -1,6 +1,6 @@
 """Removing long strings that occur more than once in a corpus.
 
-Every window of ``LENGTH`` bytes is named by its anchor, the smallest hash of
+Every window of ``length`` bytes is named by its anchor, the smallest hash of
 its 64-byte strings, so equal windows have equal anchors wherever they lie.
 Neighbouring windows with one anchor in one place form a run.  Only runs whose anchor
 occurs again can hold a repeated window.  If their texts are equal, all their
@@ -12,7 +12,7 @@ which windows repeat.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,14 +30,14 @@ STEP = 50
 GROUP_BYTES = 1 << 20
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Runs of window starts with one anchor in one place: (row, anchor, content, start, windows).
 
     ``content`` is a hash of all bytes that the run's windows cover; ``start``
     counts from the row's first byte.
     """
-    n, width = len(data), LENGTH - GRAM + 1
-    if n < LENGTH:
+    n, width = len(data), length - GRAM + 1
+    if n < length:
         return (np.empty(0, np.int64),) * 5
     sums, inverse = running_hash(data, BYTE_VALUES), powers(n)[1]
     grams = (sums[GRAM:] - sums[:-GRAM]) * inverse[: n - GRAM + 1]
@@ -46,8 +46,8 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     blocks = blocks.reshape(-1, width)
     ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     behind = np.minimum.accumulate(blocks, axis=1).ravel()
-    anchors = np.minimum(ahead[: n - LENGTH + 1], behind[width - 1 : width + n - LENGTH])
-    windows = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    anchors = np.minimum(ahead[: n - length + 1], behind[width - 1 : width + n - length])
+    windows = np.maximum(np.diff(offsets) - length + 1, 0)
     row = np.flatnonzero(windows)
     first = np.zeros(len(anchors) + 1, bool)
     first[offsets[:-1][row]] = True
@@ -59,35 +59,41 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     row = np.searchsorted(offsets, begin, "right") - 1
     within = begin < offsets[row] + windows[row]
     row, begin, end = row[within], begin[within], end[within]
-    content = mixed((sums[end - 1 + LENGTH] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+    content = mixed((sums[end - 1 + length] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
     return row, anchors[begin].view(np.int64), content.view(np.int64), begin - offsets[row], end - begin
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, keys = batch.column(0), batch.column(1)
-        for at, data, offsets in byte_chunks(batch.column(2)):
-            row, *columns = window_runs(data, offsets)
-            rows = pa.array(row + at)
-            yield pa.RecordBatch.from_arrays([ids.take(rows), keys.take(rows), *map(pa.array, columns)], ["doc_id", "text_key", "anchor", "content", "start", "windows"])
+def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = batch.column(0), batch.column(1)
+            for at, data, offsets in byte_chunks(batch.column(2)):
+                row, *columns = window_runs(data, offsets, length)
+                rows = pa.array(row + at)
+                yield pa.RecordBatch.from_arrays([ids.take(rows), keys.take(rows), *map(pa.array, columns)], ["doc_id", "text_key", "anchor", "content", "start", "windows"])
+
+    return run
+
 
+def _compare(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        """Ranges of repeated windows in runs of different text."""
+        pieces, windows = group["piece"].to_list(), group["windows"].to_numpy()
+        repeated = repeated_starts(pieces, windows, length, STEP)
+        rows = []
+        for anchor, content, starts in zip(group["anchor"], group["content"], repeated):
+            borders = np.flatnonzero(np.diff(starts.astype(np.int8), prepend=0, append=0))
+            rows += [(anchor, content, a, b) for a, b in borders.reshape(-1, 2).tolist()]
+        return pd.DataFrame(rows, columns=["anchor", "content", "first", "last"])
 
-def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    """Ranges of repeated windows in runs of different text."""
-    pieces, windows = group["piece"].to_list(), group["windows"].to_numpy()
-    repeated = repeated_starts(pieces, windows, LENGTH, STEP)
-    rows = []
-    for anchor, content, starts in zip(group["anchor"], group["content"], repeated):
-        borders = np.flatnonzero(np.diff(starts.astype(np.int8), prepend=0, append=0))
-        rows += [(anchor, content, a, b) for a, b in borders.reshape(-1, 2).tolist()]
-    return pd.DataFrame(rows, columns=["anchor", "content", "first", "last"])
+    return run
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, text_key, ranges): for each text, ranges of window starts whose
-    ``LENGTH`` bytes also start elsewhere in ``docs``."""
+    ``length`` bytes also start elsewhere in ``docs``."""
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
-    runs = stored(keyed.mapInArrow(_runs, "doc_id long, text_key long, anchor long, content long, start long, windows long"), "runs")
+    runs = stored(keyed.mapInArrow(_runs(length), "doc_id long, text_key long, anchor long, content long, start long, windows long"), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
     anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
     runs = stored(runs.join(small_side(anchors, 1_000_000), "anchor"), "candidates")
@@ -96,13 +102,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     differ = runs.where("differ")
     example = F.struct("doc_id", "text_key", "start", "windows")
     texts = stored(differ.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(example).alias("at")).select("anchor", "content", "n", "at.*"), "texts")
-    length = (F.col("windows") + LENGTH - 1).cast("int")
-    piece = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, length)
-    groups = max(1, math.ceil((texts.agg(F.sum(length)).first()[0] or 0) / GROUP_BYTES))
+    size = (F.col("windows") + length - 1).cast("int")
+    piece = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, size)
+    groups = max(1, math.ceil((texts.agg(F.sum(size)).first()[0] or 0) / GROUP_BYTES))
     places = small_side(texts.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), 1_000_000)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     pieces = keyed.join(places, same).select("anchor", "content", "windows", piece.alias("piece"))
-    found = pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInPandas(_compare, "anchor long, content long, first long, last long")
+    found = pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInPandas(_compare(length), "anchor long, content long, first long, last long")
     found = found.unionByName(texts.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last")))
     found = stored(found, "repeated")
     partly = differ.join(small_side(found, 1_000_000), ["anchor", "content"]).select(
@@ -111,19 +117,23 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return whole.unionByName(partly).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
 
 
-def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``removed``, the byte spans covered by repeated strings,
     and ``kept``, the remaining bytes.
 
+    A string is repeated if ``length`` bytes or more of it occur again;
+    ``length`` is a multiple of ``STEP`` and at least 100.
     Every copy of a repeated string goes, also within one text.  Texts are
     judged as given, not after removals.  NULL and empty texts have no spans
     and an empty ``kept``; of repeated rows nothing is kept if they are long
     enough.  With ``as_text`` ``kept`` is a string, without characters that
     were cut in two.  Columns named ``removed`` and ``kept`` are replaced.
     """
+    if length < 2 * STEP or length % STEP:
+        raise ValueError(f"length must be a multiple of {STEP} from {2 * STEP}: {length}")
     docs = docs.drop("removed", "kept")
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ranges = stored(repeated_windows(plain), "ranges").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    ranges = stored(repeated_windows(plain, length), "ranges").withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
     at = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +141,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
             spans, kept = [], []
             for text, found in zip(batch.column(at), batch.column(batch.num_columns - 1)):
                 data, merged = (text.as_py() or "").encode(), []
-                for span in sorted((r["start"], r["stop"] + LENGTH - 1) for r in found.as_py() or ()):
+                for span in sorted((r["start"], r["stop"] + length - 1) for r in found.as_py() or ()):
                     if merged and span[0] <= merged[-1][1]:
                         merged[-1] = (merged[-1][0], max(span[1], merged[-1][1]))
                     else:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from surgelens.llm import byte_bpe, disclosure, license_scan, likelihood, maxscore, packing, quality, repeats, shard_bwt, similar_sets, token_lengths
 from surgelens.llm.token_ids import encoder, ranks_path
 
@@ -45,15 +46,23 @@ def test_similar_groups(docs):
     assert Counter(map(tuple, found)) == Counter((r.doc_id, len(s), least[g]) for r, s, g in zip(rows, sets, group))
 
 
-def test_remove_repeats(docs):
-    rows, length = docs.collect(), repeats.LENGTH
+@pytest.mark.parametrize("length", [repeats.LENGTH, 200])
+def test_remove_repeats(docs, length):
+    rows = docs.collect()
     times = Counter(d[i : i + length] for r in rows for d in [(r.text or "").encode()] for i in range(len(d) - length + 1))
     expected = Counter()
     for row in rows:
         data = (row.text or "").encode()
         gone = {j for i in range(len(data) - length + 1) if times[data[i : i + length]] > 1 for j in range(i, i + length)}
         expected[row.doc_id, bytes(b for i, b in enumerate(data) if i not in gone)] += 1
-    assert Counter((r.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()) == expected
+    assert Counter((r.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(docs, length=length).collect()) == expected
+
+
+def test_pipeline_cuts_passages_of_51_words(spark):
+    passage = " ".join(f"word{i}" for i in range(10, 61))
+    rows = [(i, " ".join([*prose(20 + i, 60), passage, *prose(30 + i, 60)])) for i in range(2)]
+    kept = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 2 and not any("word30" in r.text for r in kept)
 
 
 def test_merged_transforms_find_repeated_strings():
