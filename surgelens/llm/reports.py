@@ -64,7 +64,7 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word n-grams."""
-    return similar_sets.similar_groups(table(spark, tables_dir, "documents"), words=4, percent=85).drop("text_key")
+    return similar_sets.similar_groups(table(spark, tables_dir, "documents"), words=4, percent=85).drop("text_key", "component")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

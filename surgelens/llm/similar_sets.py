@@ -140,11 +140,12 @@ def group_links(queries: DataFrame, members: DataFrame, sets: DataFrame, percent
 
 
 def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id) for every row of ``docs``.
+    """(doc_id, text_key, n_shingles, component, component_id) for every row of ``docs``.
 
     Two documents are linked if their sets of ``words``-word n-grams have a
     Jaccard similarity of ``percent`` or more; letters A-Z are lower-cased.
-    ``component_id`` is the smallest doc_id reachable over links.  Texts
+    ``component_id`` is the smallest doc_id reachable over links; ``component``
+    also tells components apart whose ids are NULL or repeated.  Texts
     without words, and NULL, have no n-gram and no link.  ``text_key`` is
     xxhash64 of the text and tells rows with a repeated doc_id apart.
     """
@@ -214,4 +215,4 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     rows = sketches.select("doc_id", "text_key", "n_shingles", "id").join(found, "id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "id"))
     smallest = rows.where("id IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "component", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(smallest, "component", "left").select("doc_id", "text_key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
