@@ -7,12 +7,20 @@ occurs again can hold a repeated window.  If their texts are equal, all their
 windows repeat; of different texts one each is kept, and the merged
 Burrows-Wheeler transforms of these (:mod:`surgelens.llm.shard_bwt`) tell
 which windows repeat.
+
+An anchor with more text than one task should hold, such as a common line with
+other text around it each time, has its runs cut by their distance to the
+anchor.  Equal windows have equal distances, so each part gets a new anchor, the
+hash of the bytes that all windows at its distances share.  Ranges of distances
+get narrower until the texts of every anchor are small; a range of one is the
+window itself.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +36,7 @@ LENGTH = 400
 GRAM = 64
 STEP = 50
 GROUP_BYTES = 1 << 20
+SPANS = (64, 8, 1)
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -75,6 +84,46 @@ def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
+def run_parts(data: np.ndarray, offsets: np.ndarray, grams: np.ndarray, windows: np.ndarray, length: int, span: int) -> tuple[np.ndarray, ...]:
+    """Runs, one per row, cut where the distance to the anchor passes a multiple
+    of ``span``: (row, anchor, content, start, windows) as in ``window_runs``.
+
+    ``grams`` has the hash of the 64-byte string that the distance is counted to.
+    """
+    sums, inverse = running_hash(data, BYTE_VALUES), powers(len(data))[1]
+    hashes = (sums[GRAM:] - sums[:-GRAM]) * inverse[: len(data) - GRAM + 1]
+    begin = offsets[:-1]
+    found = np.flatnonzero(hashes == np.repeat(grams.view(np.uint64), np.diff(offsets))[: len(hashes)])
+    place = found[np.searchsorted(found, begin)]
+    far = place - begin
+    ranges = far // span - (far - windows + 1) // span + 1
+    row = np.repeat(np.arange(len(begin)), ranges)
+    nth = (far // span)[row] - np.arange(len(row)) + np.repeat(np.cumsum(ranges) - ranges, ranges)
+    begin, far, place = begin[row], far[row], place[row]
+    first, last = np.maximum(0, far - (nth + 1) * span + 1), np.minimum(windows[row] - 1, far - nth * span)
+    a, b = place - nth * span, place - (nth + 1) * span + 1 + length
+    anchor = mixed((sums[b] - sums[a]) * inverse[a] + nth.astype(np.uint64))
+    a, b = begin + first, begin + last + length
+    content = mixed((sums[b] - sums[a]) * inverse[a] + (last - first + 1).astype(np.uint64))
+    return row, anchor.view(np.int64), content.view(np.int64), first, last - first + 1
+
+
+def _narrowed(length: int, span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys, grams, starts, windows, pieces = batch.columns
+            for at, data, offsets in byte_chunks(pieces):
+                own = slice(at, at + len(offsets) - 1)
+                row, anchor, content, first, n = run_parts(data, offsets, grams.to_numpy()[own], windows.to_numpy()[own], length, span)
+                rows = pa.array(row + at)
+                columns = [anchor, content, starts.to_numpy()[row + at] + first, n]
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(rows), keys.take(rows), *map(pa.array, columns), grams.take(rows)], ["doc_id", "text_key", "anchor", "content", "start", "windows", "gram"]
+                )
+
+    return run
+
+
 def _compare(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(group: pd.DataFrame) -> pd.DataFrame:
         """Ranges of repeated windows in runs of different text."""
@@ -93,21 +142,35 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, text_key, ranges): for each text, ranges of window starts whose
     ``length`` bytes also start elsewhere in ``docs``."""
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
-    runs = stored(keyed.mapInArrow(_runs(length), "doc_id long, text_key long, anchor long, content long, start long, windows long"), "runs")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
-    runs = stored(runs.join(small_side(anchors, 1_000_000), "anchor"), "candidates")
-    whole = runs.where("NOT differ").select("doc_id", "text_key", "start", (F.col("start") + F.col("windows")).alias("stop"))
-
-    differ = runs.where("differ")
-    example = F.struct("doc_id", "text_key", "start", "windows")
-    texts = stored(differ.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(example).alias("at")).select("anchor", "content", "n", "at.*"), "texts")
+    columns = "doc_id long, text_key long, anchor long, content long, start long, windows long"
+    runs = stored(keyed.mapInArrow(_runs(length), columns), "runs").withColumn("gram", F.col("anchor"))
     size = (F.col("windows") + length - 1).cast("int")
-    piece = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, size)
+    piece = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, size).alias("piece")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    example = F.struct("doc_id", "text_key", "start", "windows")
+    whole, differ, texts = [], [], []
+    spans = iter(SPANS)
+    while True:
+        anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+        anchors = stored(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
+        runs = stored(runs.join(small_side(anchors, 1_000_000), "anchor"), "candidates")
+        whole.append(runs.where("NOT differ").select("doc_id", "text_key", "start", (F.col("start") + F.col("windows")).alias("stop")))
+        runs = runs.where("differ").drop("differ")
+        found = stored(runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(example).alias("at")).select("anchor", "content", "n", "at.*"), "texts")
+        large = stored(found.groupBy("anchor").agg(F.sum(size).alias("size")).where(F.col("size") > GROUP_BYTES).select("anchor"), "large")
+        if large.isEmpty():
+            break
+        large = small_side(large, 1_000_000)
+        differ.append(runs.join(large, "anchor", "left_anti"))
+        texts.append(found.join(large, "anchor", "left_anti"))
+        places = runs.join(large, "anchor").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "gram", "start", "windows").distinct()
+        pieces = keyed.join(small_side(stored(places, "places"), 1_000_000), same).select("doc_id", "text_key", "gram", "start", "windows", piece)
+        runs = stored(pieces.mapInArrow(_narrowed(length, next(spans)), f"{columns}, gram long"), "parts")
+    whole, differ, texts = (reduce(DataFrame.unionByName, parts) for parts in (whole, [*differ, runs], [*texts, found]))
+
     groups = max(1, math.ceil((texts.agg(F.sum(size)).first()[0] or 0) / GROUP_BYTES))
     places = small_side(texts.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), 1_000_000)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    pieces = keyed.join(places, same).select("anchor", "content", "windows", piece.alias("piece"))
+    pieces = keyed.join(places, same).select("anchor", "content", "windows", piece)
     found = pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInPandas(_compare(length), "anchor long, content long, first long, last long")
     found = found.unionByName(texts.where("n > 1").select("anchor", "content", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last")))
     found = stored(found, "repeated")

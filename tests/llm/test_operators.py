@@ -46,8 +46,7 @@ def test_similar_groups(docs):
     assert Counter(map(tuple, found)) == Counter((r.doc_id, len(s), least[g]) for r, s, g in zip(rows, sets, group))
 
 
-@pytest.mark.parametrize("length", [repeats.LENGTH, 200])
-def test_remove_repeats(docs, length):
+def check_remove_repeats(docs, length):
     rows = docs.collect()
     times = Counter(d[i : i + length] for r in rows for d in [(r.text or "").encode()] for i in range(len(d) - length + 1))
     expected = Counter()
@@ -58,6 +57,28 @@ def test_remove_repeats(docs, length):
     assert Counter((r.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(docs, length=length).collect()) == expected
 
 
+@pytest.mark.parametrize("length", [repeats.LENGTH, 200])
+def test_remove_repeats(docs, length):
+    check_remove_repeats(docs, length)
+
+
+def test_a_common_line_with_other_text_around_is_dealt_out(spark, monkeypatch):
+    line = " ".join(prose(3, 120))[:398]
+    rows = [(i, " ".join([*prose(200 + i, 120), line]) + " ".join(prose(400 + i, 120))) for i in range(120)]
+    compare = repeats._compare
+
+    def checked(length):
+        def run(group):
+            assert group["piece"].str.len().sum() < 40_000
+            return compare(length)(group)
+
+        return run
+
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "_compare", checked)
+    check_remove_repeats(spark.createDataFrame([*rows, rows[0], (None, rows[1][1])], "doc_id long, text string"), repeats.LENGTH)
+
+
 def test_pipeline_cuts_passages_of_51_words(spark):
     passage = " ".join(f"word{i}" for i in range(10, 61))
     rows = [(i, " ".join([*prose(20 + i, 60), passage, *prose(30 + i, 60)])) for i in range(2)]
