@@ -3,7 +3,8 @@ measures, refreshed together from one clean table.
 
 Each job builds every result as a lazy DataFrame over the same clean rides
 (and supply snapshots), optionally writes each to ``<out_dir>/<name>``,
-and returns a manifest with one row per result: its name and row count.
+and returns all figures in long form: (result, group, measure, value), where
+``group`` is a JSON object of the columns that a figure belongs to.
 All results read the one stored fact table, so the refresh scans Parquet
 rather than re-running the cleaning for each figure.
 """
@@ -14,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from surgelens.operators import analysis, insights, measures, supply
 from surgelens.plans.inputs import clean_rides_of, supply_of
@@ -36,13 +38,22 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def _manifest(results: dict[str, DataFrame], out_dir: str | None) -> DataFrame:
+def _figures(name: str, df: DataFrame) -> DataFrame:
+    """Every number of a result as a row of its own; hours of the day are groups."""
+    measures = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != "hour_of_day"]
+    groups = [c for c in df.columns if c not in measures]
+    group = F.to_json(F.struct(*groups), {"ignoreNullFields": "false"}) if groups else F.lit("{}")
+    figures = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))
+    return df.select(F.lit(name).alias("result"), group.alias("group"), F.explode(figures).alias("figure")).select("result", "group", "figure.*")
+
+
+def _all_figures(results: dict[str, DataFrame], out_dir: str | None) -> DataFrame:
     if out_dir:
         for name, df in results.items():
             write_table(df, f"{out_dir.rstrip('/')}/{name}")
         spark = next(iter(results.values())).sparkSession
         results = {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in results}
-    parts = [df.agg(F.lit(name).alias("result"), F.count(F.lit(1)).alias("rows")) for name, df in results.items()]
+    parts = [_figures(name, df) for name, df in results.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -54,7 +65,7 @@ def surge_analysis_suite(spark: SparkSession, tables_dir: str, out_dir: str | No
     rides = clean_rides_of(spark, tables_dir)
     results = {name: op(rides) for name, op in ANALYSES.items()}
     results["supply_response_by_zone_type"] = supply.supply_response(rides, supply_of(spark, tables_dir))
-    return _manifest(results, out_dir)
+    return _all_figures(results, out_dir)
 
 
 def dashboard_measures_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,4 +91,4 @@ def dashboard_measures_refresh(spark: SparkSession, tables_dir: str, out_dir: st
         "supply_elasticity": supply.supply_elasticity(rides, snaps),
         "daily_zone_metrics": insights.daily_zone_metrics(rides),
     }
-    return _manifest(results, out_dir)
+    return _all_figures(results, out_dir)

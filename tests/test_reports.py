@@ -4,11 +4,26 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
+from surgelens.operators import analysis
 from surgelens.plans import reports
+from surgelens.plans.inputs import clean_rides_of
+
+
+def row_counts(figures):
+    return {r.result: r.rows for r in figures.groupBy("result", "measure").agg(F.count("*").alias("rows")).collect()}
+
+
+def test_analysis_suite_returns_the_figures(spark, tiny_dir):
+    found = reports.surge_analysis_suite(spark, tiny_dir).where("result = 'surge_by_zone_type'").collect()
+    expected = analysis.surge_by_zone_type(clean_rides_of(spark, tiny_dir)).collect()
+    measures = ["avg_surge", "avg_fare", "total_rides"]
+    assert {(r.group, r.measure, r.value) for r in found} == {(f'{{"zone_type":"{r.zone_type}"}}', m, float(r[m])) for r in expected for m in measures}
 
 
 def test_analysis_suite_manifest(spark, small_dir):
-    rows = {r.result: r.rows for r in reports.surge_analysis_suite(spark, small_dir).collect()}
+    rows = row_counts(reports.surge_analysis_suite(spark, small_dir))
     assert set(reports.ANALYSES) <= set(rows)
     assert rows["churn_risk_share"] == 1
     assert all(n > 0 for n in rows.values())
@@ -16,6 +31,6 @@ def test_analysis_suite_manifest(spark, small_dir):
 
 def test_dashboard_refresh_writes_tables(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-")
-    rows = {r.result: r.rows for r in reports.dashboard_measures_refresh(spark, small_dir, out).collect()}
+    rows = row_counts(reports.dashboard_measures_refresh(spark, small_dir, out))
     assert rows["headline_kpis"] == 1 and rows["supply_elasticity"] == 1
     assert spark.read.parquet(f"{out}/daily_zone_metrics").count() == rows["daily_zone_metrics"]
