@@ -99,6 +99,7 @@ class GatedModel:
     def train(self, ids: np.ndarray, rate: float = RATE) -> None:
         """One pass over concatenated documents, dealt to parallel streams."""
         streams = max(1, min(STREAMS, len(ids) // (4 * WINDOW)))
+        ids = np.append(ids, np.full(-len(ids) % streams, END))
         length = len(ids) // streams
         if length < 2:
             return

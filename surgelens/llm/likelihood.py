@@ -1,6 +1,6 @@
 """Scoring whole documents by a language model learned from the corpus.
 
-Every training text is counted.  The most frequent words get an id in a gated
+Every training text is counted and read once by the model.  The most frequent words get an id in a gated
 recurrent model; any other word is read as unknown and then told apart by its
 share of the corpus counts, so every text has a proper probability.
 """
@@ -22,8 +22,6 @@ from surgelens.llm.words import byte_chunks, word_hashes
 MODEL_WORDS = 4_096
 FREQUENT_WORDS = 200_000
 END_HASH = 0  # stands for a document's end among the word hashes
-READ_SHARE = 1 / 8
-LEAST_READ = 3_000_000
 TRAINER_TOKENS = 2_000_000
 ROUNDS = 2
 
@@ -70,25 +68,21 @@ def train(texts: DataFrame, vocabulary: Vocabulary, word_share: np.ndarray, toke
     """A model fitted in parallel: in each round, trainers start from the same
     weights, read their own texts, and are averaged by tokens read.
 
-    The trainers read an eighth of the texts, chosen by hash, and so grow in
-    number with the corpus.  A corpus of fewer than ``LEAST_READ`` tokens in
-    that eighth is read up to that amount, several times if need be.
+    Every text is read once, in the round that its hash names.  Trainers grow in
+    number with the corpus.
     """
-    share = min(1.0, max(READ_SHARE, LEAST_READ / max(tokens, 1)))
-    passes = max(1, min(8, round(LEAST_READ / max(share * tokens, 1))))
-    trainers = max(1, math.ceil(share * tokens / ROUNDS / TRAINER_TOKENS))
+    trainers = max(1, math.ceil(tokens / ROUNDS / TRAINER_TOKENS))
     model = GatedModel(word_share)
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
     for i in range(ROUNDS):
-        part = texts.where((place >= share * i / ROUNDS) & (place < share * (i + 1) / ROUNDS)).repartition(trainers)
+        part = texts.where(turn == i).repartition(trainers)
         weights = model.weights
 
         def fit(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
             own, read = GatedModel(word_share, weights), 0
             for batch in batches:
                 ids = vocabulary.find(_all_hashes(batch.column(0))[0])[0]
-                for _ in range(passes):
-                    own.train(ids)
+                own.train(ids)
                 read += len(ids)
             if read:
                 yield pa.RecordBatch.from_arrays([pa.array([own.weights.tobytes()]), pa.array([read])], ["weights", "tokens"])

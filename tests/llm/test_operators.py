@@ -166,6 +166,20 @@ def test_model_beats_word_shares_on_unseen_text(spark):
     assert scores.score.sum() > 0.7 * scores.base_score.sum()
 
 
+@pytest.mark.parametrize("tokens", [6_200, 24_000_000])
+def test_model_reads_every_training_text_once(spark, monkeypatch, tokens):
+    class Counting(likelihood.GatedModel):
+        def train(self, ids):
+            self.weights[0] += len(ids)
+
+    monkeypatch.setattr(likelihood, "GatedModel", Counting)
+    monkeypatch.setattr(likelihood, "TRAINER_TOKENS", 1 << 40)
+    texts = spark.createDataFrame([(i, " ".join(prose(i, 30))) for i in range(200)], "doc_id long, text string")
+    vocabulary, share = likelihood.Vocabulary(np.array([likelihood.END_HASH]), np.array([200])), np.ones(2)
+    read = likelihood.train(texts, vocabulary, share, tokens).weights[0] - Counting(share).weights[0]
+    assert read == pytest.approx(200 * 31, abs=1)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for result in (similar_sets.similar_groups(none), repeats.remove_repeats(none), disclosure.sanitise(none), license_scan.license_notices(none)):
