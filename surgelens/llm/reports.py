@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgelens.llm import byte_bpe, disclosure, license_scan, likelihood, maxscore, packing, quality, repeats, similar_sets, token_lengths
+from surgelens.llm import (
+    byte_bpe,
+    disclosure,
+    filter_audit,
+    license_scan,
+    likelihood,
+    maxscore,
+    merkle,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    similar_sets,
+    token_lengths,
+)
 from surgelens.llm.storage import ship_package, stored
 from surgelens.llm.token_ids import ranks_path
 
@@ -92,3 +106,40 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, by language."""
+    return filter_audit.filter_interactions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys or random strings."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.KINDS),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's digest, its proof against the table's Merkle root, and
+    whether the proof holds for a copy in which a seventh has another n_chars."""
+    docs = table(spark, tables_dir, "documents")
+    fields = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select(F.col("lang").alias("grp"), F.col("doc_id").cast("long").alias("id"), fields(F.col("n_chars")).alias("node"), F.when(changed, fields(F.col("n_chars") + 1)).alias("claimed"))
+    proven = merkle.prove_rows(leaves.withColumn("claimed", F.coalesce("claimed", "node")))
+    return proven.select(
+        F.col("id").alias("doc_id"),
+        F.col("node").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2("proof", 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
