@@ -14,12 +14,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgelens.llm.storage import small_side, stored
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 ROW_GROUP_BYTES = 32 << 20
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
 
@@ -43,6 +43,12 @@ def cut_long(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, pa.Arr
     return np.array(rows), np.array(pieces), pa.array(parts, pa.string())
 
 
+def _one(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """``values`` as the list in a column of one row."""
+    values = values if isinstance(values, pa.Array) else pa.array(values, pa.int64())
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def _coded(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shards whose columns are numbered by their own list of words."""
@@ -61,19 +67,17 @@ def _coded(size: int):
                 cells, counts = np.unique(cells, return_counts=True)
                 of_row, column = np.divmod(cells, max(1, len(coded.dictionary)))
                 starts = np.searchsorted(of_row, np.arange(end - start + 1))
+                cell_values = [pa.array([v.astype(np.int32).tobytes()]) for v in (column, counts)]
                 keys = batch.column(0).take(pa.array(rows[start:end]))
-                shard = [keys.to_pylist(), pieces[start:end], starts, column.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), coded.dictionary]
-                yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(shard, _CODED)], schema=_CODED)
+                yield pa.RecordBatch.from_arrays(
+                    [_one(keys), _one(pieces[start:end]), _one(starts), *cell_values, _one(coded.dictionary)],
+                    ["keys", "pieces", "starts", "columns", "counts", "words"],
+                )
                 start = end
 
     return run
 
 
-_CODED = pa.schema(
-    [("keys", pa.list_(pa.binary())), ("pieces", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("columns", pa.binary()), ("counts", pa.binary()), ("words", pa.list_(pa.string()))]
-)
-
-
 def _row_sums(shard: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     """Number a shard's columns by the dictionary; sum and count its rows' cells.
 
@@ -97,13 +101,15 @@ def word_totals(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     Words are runs of characters other than space and 0x09-0x0D, told apart by
     case.  NULL reads as empty and has none.
     """
-    spark = texts.sparkSession
     types = "keys array<binary>, pieces array<long>, starts array<long>, columns binary, counts binary, words array<string>"
     coded = texts.select("key", "text").mapInArrow(_coded(shard_bytes), types).withColumn("shard", F.monotonically_increasing_id())
     coded = stored(coded, "shards", **{"parquet.block.size": ROW_GROUP_BYTES})
-    places = coded.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = stored(places.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "dictionary")
-    numbered = places.join(small_side(dictionary), "word").select(F.col("shard").alias("of"), "place", "term")
+    # The dictionary: words are dealt into as many buckets as there are shards
+    # and numbered in order within theirs, where they stand once per shard.
+    places = coded.select(F.col("shard").alias("of"), F.posexplode("words").alias("place", "word"))
+    places = places.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(max(1, coded.count()))))
+    number = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word"))
+    numbered = places.select("of", "place", (F.shiftleft("bucket", 32) + number).alias("term"))
     rows = coded.drop("words").groupBy("shard").cogroup(numbered.groupBy("of")).applyInPandas(
         _row_sums, "key binary, piece long, n_words long, n_distinct long, terms array<long>"
     )
