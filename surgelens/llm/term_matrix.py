@@ -67,7 +67,8 @@ def _coded(size: int):
                 cells, counts = np.unique(cells, return_counts=True)
                 of_row, column = np.divmod(cells, max(1, len(coded.dictionary)))
                 starts = np.searchsorted(of_row, np.arange(end - start + 1))
-                cell_values = [pa.array([v.astype(np.int32).tobytes()]) for v in (column, counts)]
+                # Most counts are small: one byte each unless some need more.
+                cell_values = [pa.array([v.tobytes()]) for v in (column.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0))))]
                 keys = batch.column(0).take(pa.array(rows[start:end]))
                 yield pa.RecordBatch.from_arrays(
                     [_one(keys), _one(pieces[start:end]), _one(starts), *cell_values, _one(coded.dictionary)],
@@ -87,7 +88,8 @@ def _row_sums(shard: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     terms = np.zeros(len(words), np.int64)
     terms[words["place"]] = words["term"]
     starts = np.asarray(shard["starts"])
-    columns, counts = terms[np.frombuffer(shard["columns"], np.int32)], np.frombuffer(shard["counts"], np.int32)
+    columns = terms[np.frombuffer(shard["columns"], np.int32)]
+    counts = np.frombuffer(shard["counts"], f"u{max(1, len(shard['counts']) // max(1, len(columns)))}")
     sums = np.append(0, np.cumsum(counts, dtype=np.int64))[starts]
     pieces = np.asarray(shard["pieces"])
     cells = [columns[a:b] if piece else None for a, b, piece in zip(starts, starts[1:], pieces)]
@@ -103,7 +105,7 @@ def word_totals(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """
     types = "keys array<binary>, pieces array<long>, starts array<long>, columns binary, counts binary, words array<string>"
     coded = texts.select("key", "text").mapInArrow(_coded(shard_bytes), types).withColumn("shard", F.monotonically_increasing_id())
-    coded = stored(coded, "shards", **{"parquet.block.size": ROW_GROUP_BYTES})
+    coded = stored(coded, "shards", **{"parquet.block.size": ROW_GROUP_BYTES, "compression": "zstd"})
     # The dictionary: words are dealt into as many buckets as there are shards
     # and numbered in order within theirs, where they stand once per shard.
     places = coded.select(F.col("shard").alias("of"), F.posexplode("words").alias("place", "word"))

@@ -79,7 +79,7 @@ def test_no_documents(spark):
 
 
 def test_texts_cut_over_shards_count_each_word_once(spark):
-    texts = [row[1] for row in corpus()]
+    texts = [row[1] for row in corpus()] + ["often " * 300 + "seldom"]
     keyed = spark.createDataFrame([(t,) for t in texts], "text string").select(F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("key"), "text")
     for size in (50, 3000, 1 << 20):
         found = {bytes(r.key).decode(): (r.n_words, r.n_distinct) for r in word_totals(keyed, size).collect()}
