@@ -278,6 +278,10 @@ class CleaningStages:
     def clean(self) -> DataFrame:
         return drop_incomplete(self.imputed)
 
+    @cached_property
+    def dated(self) -> DataFrame:
+        return self.clean.withColumn("request_date", F.to_date("request_timestamp"))
+
 
 def clean_rides(raw: DataFrame, strict: bool = True) -> DataFrame:
     """The whole cleaning job: dedupe, cast, null outliers, impute, drop."""

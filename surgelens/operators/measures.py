@@ -296,9 +296,16 @@ def slice_rides(
 
     With ``zones`` the type and city slicers apply to the zone list and rides
     are kept by zone id (a semi join against the filtered dimension, which
-    adaptive execution broadcasts when small).
+    adaptive execution broadcasts when small).  Rides that carry their
+    ``request_date`` are filtered by it too, so that only the files of these
+    dates are read.
     """
     ts = F.col("request_timestamp")
+    if "request_date" in rides.columns:
+        if start is not None:
+            rides = rides.where(F.col("request_date") >= F.lit(start).cast("timestamp_ntz").cast("date"))
+        if end is not None:
+            rides = rides.where(F.col("request_date") <= F.lit(end).cast("timestamp_ntz").cast("date"))
     if start is not None:
         rides = rides.where(ts >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:

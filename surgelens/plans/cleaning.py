@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgelens.operators import profile
+from surgelens.operators.clean import CleaningStages
 from surgelens.operators.supply import supply_snapshot_quality as snapshot_quality
 from surgelens.plans.duck_sql import CLEAN_CTES, TIMESTAMP_RE, UNSIGNED_DECIMAL_RE, over_clean
-from surgelens.plans.inputs import cleaning, supply_of, zones_of
-from surgelens.schemas import RAW_COLUMNS
-from surgelens.sources.tables import raw_rides
+from surgelens.plans.inputs import build_stages, cleaning, supply_of, tables_root, zones_of
+from surgelens.schemas import (
+    DATED_FACT_SCHEMA,
+    FACT_SCHEMA,
+    FACT_TABLE,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+    RAW_TABLE,
+    SUPPLY_SCHEMA,
+    SUPPLY_TABLE,
+    ZONES_SCHEMA,
+    ZONES_TABLE,
+)
+from surgelens.sources.releases import commit, land, new_folder, publish, published
+from surgelens.sources.tables import raw_rides, read_raw_rides, read_supply, table_path
+from surgelens.sources.writers import export_fact_csv, read_fact_csv, write_table
 
 _FACT_COLUMNS = ", ".join(RAW_COLUMNS)
 
@@ -22,29 +38,48 @@ class PrimaryKeyViolation(ValueError):
 # ------------------------------------------------------------------ landing
 
 
+def land_raw_files(spark: SparkSession, source: str, root: str, fmt: str = "parquet") -> DataFrame:
+    """Land the raw ride export files below ``source`` that the staging table
+    below ``root`` lacks; returns the whole table.
+
+    All 23 columns stay text, values untouched.  Run again, also after a stop,
+    it leaves every file's rows in the table once.
+    """
+    release = land(spark, root, RAW_TABLE, source, lambda files: read_raw_rides(spark, files, fmt))
+    return published(spark, root, RAW_TABLE, RAW_SCHEMA, release)
+
+
 def land_raw_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw ride rows with the declared 23-column text schema, values untouched."""
-    return raw_rides(spark, tables_dir)
+    """The staging table of raw rides after landing the folder's new files."""
+    return land_raw_files(spark, table_path(tables_dir, RAW_TABLE), tables_root(spark, tables_dir))
 
 
 LAND_RAW_RIDES_SQL = f"SELECT {_FACT_COLUMNS} FROM stg_rides_raw"
 
 
-def load_zones_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The zone list after checking its primary key; fails on a NULL or
-    repeated zone_id before anything is written."""
+def _checked_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     zones = zones_of(spark, tables_dir)
     if profile.key_violations(zones, "zone_id").limit(1).count() > 0:
         raise PrimaryKeyViolation("zones_dim: zone_id is NULL or repeated")
     return zones
 
 
+def load_zones_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone table, replaced by the given zone list after checking its
+    primary key; fails on a NULL or repeated zone_id and writes nothing then."""
+    root = tables_root(spark, tables_dir)
+    return published(spark, root, ZONES_TABLE, ZONES_SCHEMA, publish(spark, root, {ZONES_TABLE: _checked_zones(spark, tables_dir)}))
+
+
 LOAD_ZONES_DIM_SQL = "SELECT zone_id, zone_name, city, zone_type FROM zones_dim"
 
 
 def load_supply_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every supply snapshot row with its declared typed schema."""
-    return supply_of(spark, tables_dir)
+    """The supply table after landing the folder's new snapshot files, every
+    row with its declared types."""
+    root = tables_root(spark, tables_dir)
+    release = land(spark, root, SUPPLY_TABLE, table_path(tables_dir, SUPPLY_TABLE), lambda files: read_supply(spark, files))
+    return published(spark, root, SUPPLY_TABLE, SUPPLY_SCHEMA, release)
 
 
 LOAD_SUPPLY_SNAPSHOTS_SQL = (
@@ -63,18 +98,36 @@ def build_typed_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 BUILD_TYPED_RIDES_SQL = CLEAN_CTES + f"SELECT {_FACT_COLUMNS} FROM typed"
 
 
+def fact_reports(stages: CleaningStages) -> dict[str, DataFrame]:
+    """What a person checks before trusting the fact table."""
+    return {
+        "iqr_bounds": profile.bounds_report(stages.bounds),
+        "post_outlier_null_audit": profile.null_audit(stages.outliers_nulled),
+        "imputation_medians": profile.medians_report(stages.medians),
+        "stage_row_counts": profile.stage_counts(
+            {"raw": stages.raw, "typed": stages.typed, "outliers_nulled": stages.outliers_nulled, "clean": stages.clean}
+        ),
+    }
+
+
 def build_rides_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean ride fact table."""
-    return cleaning(spark, tables_dir).clean
+    """The clean ride fact table, published with its cleaning reports."""
+    stages, root = cleaning(spark, tables_dir), tables_root(spark, tables_dir)
+    release = publish(spark, root, {FACT_TABLE: stages.clean, **fact_reports(stages)})
+    return published(spark, root, FACT_TABLE, FACT_SCHEMA, release)
 
 
 BUILD_RIDES_FACT_SQL = over_clean(f"SELECT {_FACT_COLUMNS} FROM clean")
 
 
 def export_fact_for_bi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean rides as published to BI tools: request_date, then the fact columns."""
-    clean = cleaning(spark, tables_dir).clean
-    return clean.select(F.to_date("request_timestamp").alias("request_date"), *clean.columns)
+    """The clean rides as read back from the CSV files published to BI tools:
+    request_date, then the fact columns."""
+    root = tables_root(spark, tables_dir)
+    folder = new_folder(root, "rides_fact_csv")
+    export_fact_csv(cleaning(spark, tables_dir).dated, folder)
+    commit(spark, root, {"rides_fact_csv": [folder]})
+    return read_fact_csv(spark, folder).select("request_date", *RAW_COLUMNS)
 
 
 EXPORT_FACT_FOR_BI_SQL = over_clean(f"SELECT CAST(request_timestamp AS DATE) AS request_date, {_FACT_COLUMNS} FROM clean")
@@ -212,9 +265,15 @@ def raw_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows with invalid values and the names of the failing columns."""
-    bad, _ = profile.quarantine(raw_rides(spark, tables_dir))
-    return bad.select("ride_id", "bad_columns")
+    """Raw rows with invalid values and the names of the failing columns.
+
+    These rows and the others are published as two tables, ``rides_quarantined``
+    and ``rides_accepted``.
+    """
+    bad, good = profile.quarantine(raw_rides(spark, tables_dir))
+    root = tables_root(spark, tables_dir)
+    release = publish(spark, root, {"rides_quarantined": bad, "rides_accepted": good})
+    return published(spark, root, "rides_quarantined", bad.schema, release).select("ride_id", "bad_columns")
 
 
 def _bad(cond: str, name: str) -> str:
@@ -282,47 +341,61 @@ HAVING count(*) > 1 OR count(*) FILTER (WHERE bad) > 0 OR count(*) FILTER (WHERE
 # ------------------------------------------------------------ publishing
 
 
-def land_raw_files(spark: SparkSession, source: str, table_path: str, fmt: str = "csv") -> DataFrame:
-    """Land raw ride export files into the staging table at ``table_path``.
-
-    The table is replaced as a whole, so re-running after a stop leaves
-    every input file's rows in it exactly once.  Returns the landed table.
-    """
-    from surgelens.sources.tables import read_raw_rides
-    from surgelens.sources.writers import write_table
-
-    write_table(read_raw_rides(spark, source, fmt), table_path)
-    return read_raw_rides(spark, table_path)
+def publish_rides_fact(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the clean ride table (``rides_fact``) and its cleaning reports to
+    plain folders below ``out_dir``, replaced on re-run, for tools that know no
+    releases.  Returns the stage row counts."""
+    stages, out = cleaning(spark, tables_dir), out_dir.rstrip("/")
+    for name, table in {FACT_TABLE: stages.clean, **fact_reports(stages)}.items():
+        write_table(table, f"{out}/{name}")
+    return spark.read.parquet(f"{out}/stage_row_counts")
 
 
-def publish_rides_fact(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Run the cleaning job and publish its outputs below ``out_dir``:
+def publish_surge_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the three sources, build the clean rides and publish all four
+    tables as one release.
 
-    ``rides_fact`` (Parquet, replaced on re-run), and the reports a person
-    checks before trusting it: ``iqr_bounds``, ``stage_row_counts``,
-    ``post_outlier_null_audit`` and ``imputation_medians``.  The typed rows
-    are written once first, so every report and the fact table read them
-    instead of re-sorting the raw rows.  Returns the stage row counts.
+    Returns what a reader of each table finds: its rows, and how many of them
+    belong to no known zone.  A NULL or repeated zone_id in the zone list fails
+    the job before anything is published.
     """
-    from surgelens.operators.clean import CleaningStages
-    from surgelens.schemas import FACT_SCHEMA
-    from surgelens.sources.writers import write_table
-
-    out = out_dir.rstrip("/")
-    raw = raw_rides(spark, tables_dir)
-    write_table(CleaningStages(raw).typed, f"{out}/_typed")
-    stages = CleaningStages(raw, typed_table=spark.read.schema(FACT_SCHEMA).parquet(f"{out}/_typed"))
-    write_table(stages.clean, f"{out}/rides_fact")
-    write_table(profile.bounds_report(stages.bounds), f"{out}/iqr_bounds")
-    write_table(profile.null_audit(stages.outliers_nulled), f"{out}/post_outlier_null_audit")
-    write_table(profile.medians_report(stages.medians), f"{out}/imputation_medians")
-    counts = profile.stage_counts(
-        {
-            "raw": raw,
-            "typed": stages.typed,
-            "outliers_nulled": stages.outliers_nulled,
-            "clean": spark.read.parquet(f"{out}/rides_fact"),
-        }
+    root = tables_root(spark, tables_dir)
+    sources = {ZONES_TABLE: _checked_zones(spark, tables_dir), RAW_TABLE: raw_rides(spark, tables_dir), SUPPLY_TABLE: supply_of(spark, tables_dir)}
+    folders = {name: new_folder(root, name) for name in sources}
+    for name, table in sources.items():
+        table.write.parquet(folders[name])
+    # The fact table comes from the copy just written, so that a source that
+    # changes meanwhile cannot make the tables differ.
+    stages = new_folder(root, FACT_TABLE)
+    build_stages(spark.read.schema(RAW_SCHEMA).parquet(folders[RAW_TABLE]), stages)
+    tables = {**folders, FACT_TABLE: f"{stages}/clean"}
+    release = commit(spark, root, {name: [folder] for name, folder in tables.items()}, restarted=list(tables))
+
+    schemas = {RAW_TABLE: RAW_SCHEMA, ZONES_TABLE: ZONES_SCHEMA, SUPPLY_TABLE: SUPPLY_SCHEMA, FACT_TABLE: DATED_FACT_SCHEMA}
+    known = published(spark, root, ZONES_TABLE, ZONES_SCHEMA, release).select("zone_id", F.lit(True).alias("known"))
+    per_zone = reduce(
+        DataFrame.unionByName,
+        [
+            published(spark, root, name, schema, release).groupBy("zone_id").agg(F.count("*").alias("n")).withColumn("table_name", F.lit(name))
+            for name, schema in schemas.items()
+        ],
     )
-    write_table(counts, f"{out}/stage_row_counts")
-    return spark.read.parquet(f"{out}/stage_row_counts")
+    counted = per_zone.join(known, "zone_id", "left").groupBy("table_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("known"), 0).otherwise(F.col("n"))).alias("unknown_zone_rows")
+    )
+    # An empty table has no zones to count but is published all the same.
+    names = spark.createDataFrame([(name,) for name in schemas], "table_name string")
+    none = F.lit(0).cast("long")
+    return names.join(counted, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", none).alias("row_count"), F.coalesce("unknown_zone_rows", none).alias("unknown_zone_rows")
+    )
+
+
+PUBLISH_SURGE_TABLES_SQL = over_clean(", tables AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, zone_id FROM {table}"
+    for name, table in [("stg_rides_raw", "stg_rides_raw"), ("zones_dim", "zones_dim"),
+                        ("driver_supply_snapshot", "driver_supply_snapshot"), ("rides_fact", "clean")]
+) + """)
+SELECT table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE zone_id IS NULL OR zone_id NOT IN (SELECT zone_id FROM zones_dim)) AS unknown_zone_rows
+FROM tables GROUP BY table_name""")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgelens.operators import measures
 from surgelens.plans.duck_sql import BAND5, avg_r, dec_r, flat20, over_clean, pct_r, r20, rhu, scaled6, units20
-from surgelens.plans.inputs import clean_rides_of
+from surgelens.plans.inputs import clean_rides_of, dated_rides_of
 
 
 
@@ -40,7 +40,7 @@ def sliced_kpis(
 ) -> DataFrame:
     """Headline figures for a dashboard slice of cities, zone types and time."""
     rides = measures.slice_rides(
-        clean_rides_of(spark, tables_dir), zone_types=zone_types, cities=cities, start=start, end=end
+        dated_rides_of(spark, tables_dir), zone_types=zone_types, cities=cities, start=start, end=end
     )
     return measures.headline_kpis(rides)
 

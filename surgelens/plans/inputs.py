@@ -3,31 +3,36 @@
 Every analysis reads the clean fact table, and the cleaning reports read
 its intermediate stages.  Building them (dedupe, casts, quartiles, medians)
 is the expensive part, so :func:`stored_stages` builds them once per input
-and writes the typed and the clean table as Parquet under the session's
-shared checkpoint folder (``spark.checkpoint.dir``).  Later jobs on the same
-input read the stored tables.  The written tables also cut the long
+and publishes the typed and the clean table as one release under the
+session's shared checkpoint folder (``spark.checkpoint.dir``).  Later jobs on
+the same input read the stored tables.  The written tables also cut the long
 cleaning lineage: a lost executor costs a re-read of Parquet, not a re-run
 of the cleaning.
 
-The store is keyed by the raw table's path, size, file count and
-modification time, so a changed input is cleaned again.  Without a shared
+The store is keyed by the path, size and modification time of every file of
+the raw table, so a changed input is cleaned again.  Without a shared
 checkpoint folder every job computes its stages lazily from the raw rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+import json
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgelens.operators.clean import CleaningStages
-from surgelens.schemas import FACT_SCHEMA, RAW_TABLE
+from surgelens.schemas import DATED_FACT_SCHEMA, FACT_SCHEMA, RAW_TABLE
+from surgelens.sources.releases import ReleaseConflict, commit, new_folder, published, releases, source_files
 from surgelens.sources.tables import raw_rides, supply, table_path, zones
+from surgelens.sources.writers import split_by_date
 
 STORE_DIR = "surgelens-store"
+TABLES_DIR = "surgelens-tables"
 # Raise when a cleaning rule changes, so that tables stored before are not read.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 
 
 def shared_root(spark: SparkSession) -> str | None:
@@ -36,40 +41,45 @@ def shared_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def writable_root(spark: SparkSession) -> str:
+    """The shared folder that jobs write their tables to.
+
+    Only a session that runs in one process may go without
+    ``spark.checkpoint.dir`` and gets a temporary folder.
+    """
+    root = shared_root(spark)
+    if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = "file://" + tempfile.mkdtemp(prefix="surgelens-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    return root
+
+
+def tables_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the jobs over one table folder publish what they write."""
+    return f"{writable_root(spark)}/{TABLES_DIR}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:24]}"
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of a file or folder: qualified path, total size, file count
-    and modification time."""
-    hpath, fs = _fs(spark, path)
-    summary = fs.getContentSummary(hpath)
-    ident = "|".join(
-        [
-            RULES_VERSION,
-            fs.makeQualified(hpath).toString(),
-            str(summary.getLength()),
-            str(summary.getFileCount()),
-            str(fs.getFileStatus(hpath).getModificationTime()),
-        ]
-    )
-    return hashlib.sha256(ident.encode()).hexdigest()[:24]
+    """Identity of a table's files: their paths, sizes and modification times."""
+    return hashlib.sha256(json.dumps([RULES_VERSION, source_files(spark, path)]).encode()).hexdigest()[:24]
 
 
 def build_stages(raw: DataFrame, target: str) -> None:
     """Write the typed and the clean table of ``raw`` below ``target``.
 
     The typed rows are written first and read back, so the bounds, medians
-    and final passes each scan Parquet instead of re-sorting raw rows.
+    and final passes each scan Parquet instead of re-sorting raw rows.  The
+    clean table has a folder for each request date.
     """
     spark = raw.sparkSession
     typed = CleaningStages(raw).typed
     typed.write.mode("overwrite").parquet(f"{target}/typed")
     stages = CleaningStages(raw, typed_table=spark.read.schema(FACT_SCHEMA).parquet(f"{target}/typed"))
-    stages.clean.write.mode("overwrite").parquet(f"{target}/clean")
+    days = stages.typed.groupBy(F.to_date("request_timestamp").alias("request_date")).count()
+    dated = stages.clean.withColumn("request_date", F.to_date("request_timestamp"))
+    split_by_date(dated, days).write.mode("overwrite").partitionBy("request_date").parquet(f"{target}/clean")
 
 
 def stored_stages(spark: SparkSession, tables_dir: str) -> CleaningStages | None:
@@ -81,20 +91,18 @@ def stored_stages(spark: SparkSession, tables_dir: str) -> CleaningStages | None
     if root is None:
         return None
     raw = raw_rides(spark, tables_dir)
-    target = f"{root}/{STORE_DIR}/{fingerprint(spark, table_path(tables_dir, RAW_TABLE))}"
-    tpath, fs = _fs(spark, target)
-    done, _ = _fs(spark, target + "/clean/_SUCCESS")
-    if not fs.exists(done):
-        staging = f"{root}/{STORE_DIR}/_staging-{uuid.uuid4().hex}"
-        build_stages(raw, staging)
-        spath, _ = _fs(spark, staging)
-        fs.mkdirs(tpath.getParent())
-        if not fs.rename(spath, tpath):
-            # Another job stored the same input first; keep its copy.
-            fs.delete(spath, True)
-    typed = spark.read.schema(FACT_SCHEMA).parquet(f"{target}/typed")
-    stages = CleaningStages(raw, typed_table=typed)
-    stages.__dict__["clean"] = spark.read.schema(FACT_SCHEMA).parquet(f"{target}/clean")
+    store = f"{root}/{STORE_DIR}/{fingerprint(spark, table_path(tables_dir, RAW_TABLE))}"
+    if not releases(spark, store):
+        target = new_folder(store, "stages")
+        build_stages(raw, target)
+        try:
+            commit(spark, store, {"typed": [f"{target}/typed"], "clean": [f"{target}/clean"]})
+        except ReleaseConflict:
+            # Another job stored the same input first; its copy is as good.
+            pass
+    stages = CleaningStages(raw, typed_table=published(spark, store, "typed", FACT_SCHEMA))
+    stages.__dict__["dated"] = published(spark, store, "clean", DATED_FACT_SCHEMA)
+    stages.__dict__["clean"] = stages.dated.drop("request_date")
     return stages
 
 
@@ -105,6 +113,12 @@ def cleaning(spark: SparkSession, tables_dir: str) -> CleaningStages:
     return stages if stages is not None else CleaningStages(raw_rides(spark, tables_dir))
 
 
+def dated_rides_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rides with their ``request_date``; a filter on it skips the
+    other dates' files."""
+    return cleaning(spark, tables_dir).dated
+
+
 def clean_rides_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean ride fact rows of the folder's raw ride table."""
     return cleaning(spark, tables_dir).clean

@@ -58,6 +58,9 @@ FACT_SCHEMA = T.StructType(
     [T.StructField(c, _FACT_TYPES.get(c, T.StringType()), True) for c in RAW_COLUMNS]
 )
 
+# The fact table as stored: one folder per request date.
+DATED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("request_date", T.DateType(), True)])
+
 ZONES_SCHEMA = T.StructType(
     [
         T.StructField("zone_id", T.StringType(), True),
@@ -81,3 +84,4 @@ SUPPLY_SCHEMA = T.StructType(
 RAW_TABLE = "stg_rides_raw"
 ZONES_TABLE = "zones_dim"
 SUPPLY_TABLE = "driver_supply_snapshot"
+FACT_TABLE = "rides_fact"

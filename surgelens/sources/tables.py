@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_raw_rides(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_rides(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Raw ride events as 23 nullable text columns, values untouched.
 
     ``fmt`` is ``parquet`` or ``csv`` (header row; quoted '' stays '',
@@ -54,7 +54,7 @@ def read_raw_rides(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
             .option("mode", "FAILFAST")
             .csv(path)
         )
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spark.read.schema(RAW_SCHEMA).format("parquet").load(path)
 
 
 def read_zones(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -64,7 +64,7 @@ def read_zones(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.schema(ZONES_SCHEMA).parquet(path)
 
 
-def read_supply(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_supply(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Driver supply snapshots with their typed schema.
 
     A value that does not fit its declared type fails the read (FAILFAST for
@@ -78,7 +78,7 @@ def read_supply(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .csv(path)
         )
-    return spark.read.schema(SUPPLY_SCHEMA).parquet(path)
+    return spark.read.schema(SUPPLY_SCHEMA).format("parquet").load(path)
 
 
 def raw_rides(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surgelens.operators.sizing import broadcast_if_small
 from surgelens.schemas import FACT_SCHEMA
 from surgelens.sources.tables import NO_NULL_TOKEN
 
@@ -72,6 +73,22 @@ def by_date_ranges(frame: DataFrame) -> DataFrame:
     return frame.repartitionByRange("request_date", "ride_id")
 
 
+ROWS_PER_FILE = 5_000_000
+
+
+def split_by_date(frame: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows dealt out for a write partitioned by date: a busy date to as many
+    tasks as its size needs, a quiet one to a single task.
+
+    ``days`` (request_date, count) says how large each date is about; unlike
+    :func:`by_date_ranges` this needs no second pass over ``frame``.
+    """
+    pieces = days.select(F.col("request_date").alias("_day"), F.ceil(F.col("count") / ROWS_PER_FILE).alias("_pieces"))
+    joined = frame.join(broadcast_if_small(pieces), F.col("request_date") == F.col("_day"), "left")
+    piece = F.pmod(F.xxhash64("ride_id"), F.coalesce("_pieces", F.lit(1)))
+    return joined.repartition("request_date", piece).select(*frame.columns)
+
+
 def export_fact_csv(frame: DataFrame, path: str) -> None:
     """Write header CSV files, one folder per ``request_date``, replacing earlier output."""
     (
