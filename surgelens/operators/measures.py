@@ -82,7 +82,14 @@ def band_tradeoff(rides: DataFrame, bands=BANDS_FIVE) -> DataFrame:
         F.coalesce(F.sum(F.when(_completed(), F.col("final_fare"))), F.lit(0)).cast("decimal(28,6)").alias("rev"),
         F.count_if(F.col("ride_status") != F.lit(COMPLETED)).alias("_cancelled"),
         F.count(F.lit(1)).alias("_rides"),
-    ).withColumn(
+    )
+    return tradeoff_of(per_band)
+
+
+def tradeoff_of(per_band: DataFrame) -> DataFrame:
+    """The shares and indices of :func:`band_tradeoff` from each band's revenue
+    (``rev``), cancellations and rides."""
+    per_band = per_band.withColumn(
         "rate",
         F.try_divide(F.col("_cancelled").cast("decimal(20,0)"), F.col("_rides").cast("decimal(20,0)")),
     )
@@ -243,8 +250,14 @@ def context_uplift(
     are read once.
     """
     flags = CONTEXT_FLAGS if flags is None else flags
-    by = list(by)
     base = rides.groupBy(*by, *flags.keys()).agg(F.sum(SURGE).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    return context_uplift_of(base, flags, by)
+
+
+def context_uplift_of(base: DataFrame, flags: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """The comparison of :func:`context_uplift` from multiplier sums and ride
+    counts (``_s``, ``_n``) per group and combination of flags."""
+    by = list(by)
     parts = []
     for flag, baseline in flags.items():
         per_value = (

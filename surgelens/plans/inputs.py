@@ -23,14 +23,16 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surgelens.operators.cells import ride_cells
 from surgelens.operators.clean import CleaningStages
 from surgelens.schemas import DATED_FACT_SCHEMA, FACT_SCHEMA, RAW_TABLE
-from surgelens.sources.releases import ReleaseConflict, commit, new_folder, published, releases, source_files
+from surgelens.sources.releases import ReleaseConflict, commit, new_folder, publish, published, releases, source_files
 from surgelens.sources.tables import raw_rides, supply, table_path, zones
 from surgelens.sources.writers import split_by_date
 
 STORE_DIR = "surgelens-store"
 TABLES_DIR = "surgelens-tables"
+CELLS = "ride_cells"
 # Raise when a cleaning rule changes, so that tables stored before are not read.
 RULES_VERSION = "3"
 
@@ -119,6 +121,18 @@ def dated_rides_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning(spark, tables_dir).dated
 
 
+def ride_cells_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ride cells that reports are added up from, stored once per input."""
+    rides = clean_rides_of(spark, tables_dir)
+    root = shared_root(spark)
+    if root is None:
+        return ride_cells(rides)
+    store = f"{root}/{STORE_DIR}/{fingerprint(spark, table_path(tables_dir, RAW_TABLE))}"
+    if CELLS not in releases(spark, store)[-1].tables:
+        publish(spark, store, {CELLS: ride_cells(rides)})
+    return published(spark, store, CELLS, ride_cells(rides).schema)
+
+
 def clean_rides_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean ride fact rows of the folder's raw ride table."""
     return cleaning(spark, tables_dir).clean

@@ -6,9 +6,24 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from surgelens.operators import analysis
+from surgelens.operators import analysis, cells, insights, measures, supply
 from surgelens.plans import reports
-from surgelens.plans.inputs import clean_rides_of
+from surgelens.plans.inputs import clean_rides_of, ride_cells_of
+from surgelens.schemas import FACT_SCHEMA
+from tests.conftest import assert_same_rows
+
+BY_RIDE = {
+    "surge_by_zone_type": analysis.surge_by_zone_type,
+    "surge_by_hour_zone_type": analysis.surge_by_hour,
+    "dsr_by_hour_day_type": analysis.dsr_by_day_type,
+    "surge_by_city": analysis.surge_by_city,
+    "cancel_rate_by_surge_band": analysis.cancel_rate_by_band,
+    "revenue_lift_by_zone_type": analysis.revenue_lift,
+    "cancel_reason_breakdown": analysis.cancel_reasons,
+    "zone_type_scorecard": analysis.zone_scorecard,
+    "current_surge_by_zone_type": analysis.current_surge,
+    "zone_type_band_matrix": analysis.zone_band_matrix,
+}
 
 
 def row_counts(figures):
@@ -34,3 +49,39 @@ def test_dashboard_refresh_writes_tables(spark, small_dir):
     rows = row_counts(reports.dashboard_measures_refresh(spark, small_dir, out))
     assert rows["headline_kpis"] == 1 and rows["supply_elasticity"] == 1
     assert spark.read.parquet(f"{out}/daily_zone_metrics").count() == rows["daily_zone_metrics"]
+
+
+def test_cells_give_the_figures_of_the_rides_themselves(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        rides, summed = clean_rides_of(spark, folder), ride_cells_of(spark, folder)
+        dated = rides.withColumn("request_date", F.to_date("request_timestamp"))
+        pairs = {name: (cells.ANALYSES[name](summed), op(rides)) for name, op in BY_RIDE.items()} | {
+            "headline": (cells.headline_kpis(summed), measures.headline_kpis(rides)),
+            "by date": (cells.headline_kpis(summed, [F.to_date("hour_start").alias("request_date")]), measures.headline_kpis(dated, ["request_date"])),
+            "heatmap": (cells.surge_heatmap(summed), measures.surge_heatmap(rides)),
+            "tradeoff": (cells.band_tradeoff(summed), measures.band_tradeoff(rides)),
+            "caps": (cells.surge_vs_cap(summed), measures.surge_vs_cap(rides)),
+            "uplift": (cells.context_uplift(summed), measures.context_uplift(rides)),
+            "daily": (cells.daily_zone_metrics(summed), insights.daily_zone_metrics(rides)),
+            "zone hours": (supply.ride_zone_hours(summed, ("zone_type",)), supply.ride_zone_hours(rides, ("zone_type",))),
+        }
+        for name, (summed_up, direct) in pairs.items():
+            assert summed_up.columns == direct.columns, name
+            assert_same_rows(summed_up.collect(), direct.collect())
+
+
+def test_no_rides_give_empty_reports(spark):
+    none = spark.createDataFrame([], FACT_SCHEMA)
+    assert tuple(cells.headline_kpis(cells.ride_cells(none)).first()) == tuple(measures.headline_kpis(none).first())
+    assert cells.measures_cube(cells.ride_cells(none), none).where("rides > 0").count() == 0
+
+
+def test_reports_read_the_rides_at_most_three_times(spark, small_dir):
+    for job, scans in ((reports.surge_analysis_suite, 3), (reports.dashboard_measures_refresh, 0)):
+        df = job(spark, small_dir)
+        df.collect()
+        # A subtree that Spark computes once and reads again is not another scan.
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        others = ("rides#", "snapshot_time#")
+        reads = [line for line in plan.splitlines() if "FileScan parquet" in line and not any(column in line for column in others)]
+        assert len(reads) == scans, reads
