@@ -192,16 +192,18 @@ def zone_type_means(rides: DataFrame, col: str = SURGE, by: str = "zone_type") -
     return rides.groupBy(by).agg(F.sum(col).alias("_sum"), F.count(col).alias("_n"))
 
 
-def ride_vs_zone_avg(rides: DataFrame, ordered: bool = False) -> DataFrame:
+def ride_vs_zone_avg(rides: DataFrame, ordered: bool = False, means: DataFrame | None = None) -> DataFrame:
     """Each ride's multiplier beside its zone type's mean and the difference.
 
     Built as an aggregate joined back on the zone type (NULL-safe, so the
     NULL type is its own group) instead of a window over each type: a window
     would send every ride of a type to one task.  The aggregate has one row
     per type and is broadcast behind a row-count check, so the rides are
-    never shuffled on a handful of zone-type keys.
+    never shuffled on a handful of zone-type keys.  ``means`` may hold the
+    result of :func:`zone_type_means` where it is known already.
     """
-    means = broadcast_if_small(zone_type_means(rides).withColumnRenamed("zone_type", "_zt"))
+    means = zone_type_means(rides) if means is None else means
+    means = broadcast_if_small(means.withColumnRenamed("zone_type", "_zt"))
     joined = rides.join(means, rides["zone_type"].eqNullSafe(means["_zt"]), "left")
     n = F.col("_n").cast("decimal(12,0)")
     diff = F.try_divide((F.col(SURGE) * n - F.col("_sum")).cast("decimal(28,6)"), n)

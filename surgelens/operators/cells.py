@@ -132,6 +132,11 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def zone_type_means(cells: DataFrame) -> DataFrame:
+    """Per zone type: exact sum and count of the multiplier (``_sum``, ``_n``)."""
+    return cells.groupBy("zone_type").agg(F.sum("surge_sum").alias("_sum"), F.sum("rides").alias("_n"))
+
+
 def headline_kpis(cells: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
     """Headline figures, grouped by ``by`` if given."""
     return cells.groupBy(*by).agg(

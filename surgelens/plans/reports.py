@@ -22,11 +22,12 @@ from surgelens.plans.inputs import clean_rides_of, ride_cells_of, supply_of, tab
 from surgelens.sources.releases import publish, published
 from surgelens.sources.writers import write_table
 
-# Analyses of riders and of single rides, which no sum over cells can give.
-RIDE_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "churn_risk_riders": analysis.churn_risk_riders,
-    "churn_risk_share": analysis.churn_risk_share,
-    "ride_vs_zone_type_avg": analysis.ride_vs_zone_avg,
+# Analyses of riders and of single rides (rides, cells), which no sum over
+# cells can give.
+RIDE_ANALYSES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "churn_risk_riders": lambda rides, _: analysis.churn_risk_riders(rides),
+    "churn_risk_share": lambda rides, _: analysis.churn_risk_share(rides),
+    "ride_vs_zone_type_avg": lambda rides, summed: analysis.ride_vs_zone_avg(rides, means=cells.zone_type_means(summed)),
 }
 ANALYSES = [*cells.ANALYSES, *RIDE_ANALYSES]
 
@@ -56,7 +57,7 @@ def _all_figures(results: dict[str, DataFrame], out_dir: str | None) -> DataFram
 def surge_analysis_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The fourteen surge analyses over the clean table, in one batch."""
     summed, rides = ride_cells_of(spark, tables_dir), clean_rides_of(spark, tables_dir)
-    results = {name: op(summed) for name, op in cells.ANALYSES.items()} | {name: op(rides) for name, op in RIDE_ANALYSES.items()}
+    results = {name: op(summed) for name, op in cells.ANALYSES.items()} | {name: op(rides, summed) for name, op in RIDE_ANALYSES.items()}
     results["supply_response_by_zone_type"] = supply.supply_response(summed, supply_of(spark, tables_dir))
     return _all_figures(results, out_dir)
 

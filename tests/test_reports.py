@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ def test_cells_give_the_figures_of_the_rides_themselves(spark, small_dir, odd_di
         rides, summed = clean_rides_of(spark, folder), ride_cells_of(spark, folder)
         dated = rides.withColumn("request_date", F.to_date("request_timestamp"))
         pairs = {name: (cells.ANALYSES[name](summed), op(rides)) for name, op in BY_RIDE.items()} | {
+            "ride by ride": (analysis.ride_vs_zone_avg(rides, means=cells.zone_type_means(summed)), analysis.ride_vs_zone_avg(rides)),
             "headline": (cells.headline_kpis(summed), measures.headline_kpis(rides)),
             "by date": (cells.headline_kpis(summed, [F.to_date("hour_start").alias("request_date")]), measures.headline_kpis(dated, ["request_date"])),
             "heatmap": (cells.surge_heatmap(summed), measures.surge_heatmap(rides)),
@@ -82,6 +84,7 @@ def test_reports_read_the_rides_at_most_three_times(spark, small_dir):
         df.collect()
         # A subtree that Spark computes once and reads again is not another scan.
         plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-        others = ("rides#", "snapshot_time#")
-        reads = [line for line in plan.splitlines() if "FileScan parquet" in line and not any(column in line for column in others)]
+        # Cells have sums and counts, supply snapshots a time.
+        others = re.compile("_sum#|rides#|snapshot_time#")
+        reads = [line for line in plan.splitlines() if "FileScan parquet" in line and not others.search(line)]
         assert len(reads) == scans, reads
