@@ -8,10 +8,11 @@ well defined even within one micro-batch.
 * :func:`land_stream` and :func:`quarantine_stream` are plain streaming
   projections into the Parquet file sink, which records committed files in
   its own log: a restart neither loses nor repeats rows.
-* :class:`TypedRideStream` runs in ``foreachBatch``.  Each batch keeps the
-  first arriving copy of every ride id, drops ids admitted by earlier
-  batches (the typed table itself is the deduplication state), types the
-  rest, and appends per-batch results for the running outputs.  Every output
+* :func:`first_arrivals` keeps the first arriving copy of every ride id.  The
+  ids seen so far are Spark's streaming state, so a batch costs the same
+  however long the history is, and a restart forgets none of them.
+* :class:`TypedRideStream` runs in ``foreachBatch`` on these rides, types them
+  and appends per-batch results for the running outputs.  Every output
   is written to a ``batch_id=N`` folder that a retried batch overwrites, so
   a batch re-run after a failure is idempotent; Spark's checkpoint then
   guarantees each batch is committed once.
@@ -52,6 +53,31 @@ def raw_ride_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     )
 
 
+def first_arrivals(arriving: DataFrame) -> DataFrame:
+    """The first arriving copy of each ride id, in the batch it arrives with.
+
+    An aggregate over the stream for ``update`` mode: per ride id the earliest
+    row, and the times of the first and the last batch that brought a copy.
+    Spark emits every id that a batch touches; only an id whose first and last
+    batch are this one is new.  Copies are combined before the shuffle, so an id
+    with a huge number of them sends one row per task.  A repeated batch has the
+    time of its first attempt and gives the same rows.
+
+    State grows by one row per ride id.  RocksDB (see ``build_session``) keeps
+    it on disk.
+    """
+    rest = [c for c in RAW_COLUMNS if c != "ride_id"]
+    batch = F.current_timestamp()
+    known = (
+        arriving.where(F.col("ride_id").isNotNull())
+        .withColumn("_batch", batch)
+        .groupBy("ride_id")
+        .agg(F.min(F.struct(*ARRIVAL, *rest)).alias("_row"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    )
+    new = known.where((F.col("_first") == F.col("_last")) & (F.col("_last") == batch))
+    return new.select("ride_id", *(F.col("_row")[c].alias(c) for c in [*rest, *ARRIVAL]))
+
+
 def _start(df: DataFrame, table_dir: str, checkpoint_dir: str, once: bool) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -90,15 +116,17 @@ class TypedRideStream:
     * ``kpis``         - per batch: rides, multiplier sum, surged rides, completed revenue.
     * ``churn_counts`` - per batch: surge cancellations per rider.
     * ``churn_alerts`` - the ride that brought a rider to ``min_cancels``.
-    * ``with_supply``  - rides with the mean drivers online of their zone-hour
-      (only when ``supply`` is given).
+
+    ``unique`` says that batches come from :func:`first_arrivals`.  Batches from
+    elsewhere are compared with the typed table instead, whose ids are read
+    anew for each.
     """
 
-    def __init__(self, out_dir: str, supply: DataFrame | None = None, min_cancels: int = 2, strict: bool = True):
+    def __init__(self, out_dir: str, min_cancels: int = 2, strict: bool = True, unique: bool = False):
         self.out_dir = out_dir.rstrip("/")
-        self.supply = supply
         self.min_cancels = min_cancels
         self.strict = strict
+        self.unique = unique
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.out_dir}/{name}"
@@ -114,8 +142,8 @@ class TypedRideStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = first_per_key(batch, "ride_id", ARRIVAL)
-        seen = self._earlier(spark, "typed", batch_id)
+        firsts = batch if self.unique else first_per_key(batch, "ride_id", ARRIVAL)
+        seen = None if self.unique else self._earlier(spark, "typed", batch_id)
         if seen is not None:
             # Earlier admissions among this batch's ids.  The batch's ids are
             # the build side of the semi join (broadcast by adaptive execution
@@ -149,24 +177,6 @@ class TypedRideStream:
             batch_id,
         )
         self._churn(spark, admitted, batch_id)
-        if self.supply is not None:
-            zh = snapshot_zone_hours(self.supply).select(
-                "zone_id",
-                "hour_start",
-                F.try_divide(F.col("online_sum").cast("double"), F.col("online_n").cast("double")).alias(
-                    "drivers_online_hour"
-                ),
-            )
-            rides = admitted.where(F.col("request_timestamp").isNotNull()).select(
-                "ride_id", "zone_id", hour_start("request_timestamp").alias("hour_start")
-            )
-            self._write(
-                rides.join(zh, ["zone_id", "hour_start"], "left").select(
-                    "ride_id", "zone_id", "hour_start", "drivers_online_hour"
-                ),
-                "with_supply",
-                batch_id,
-            )
 
     def _churn(self, spark: SparkSession, admitted: DataFrame, batch_id: int) -> None:
         cancels = admitted.where(surge_cancel() & F.col("rider_id").isNotNull()).select(
@@ -221,15 +231,14 @@ def typed_stream(
     source_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    supply: DataFrame | None = None,
     once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the typing pipeline of :class:`TypedRideStream` on arriving files."""
-    handler = TypedRideStream(out_dir, supply)
     writer = (
-        raw_ride_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(handler)
+        first_arrivals(raw_ride_stream(spark, source_dir, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(TypedRideStream(out_dir, unique=True))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -278,8 +287,14 @@ def churn_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def rides_with_supply(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Typed rides with the mean drivers online of their zone and clock hour."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/with_supply").select(
-        "ride_id", "zone_id", "hour_start", "drivers_online_hour"
-    )
+def rides_with_supply(spark: SparkSession, out_dir: str, supply: DataFrame) -> DataFrame:
+    """Typed rides with the mean drivers online of their zone and clock hour.
+
+    ``supply`` is the supply table as it is now, so snapshots that land after a
+    ride, or after the stream began, count too.  Both sides meet per zone-hour.
+    """
+    online = F.try_divide(F.col("online_sum").cast("double"), F.col("online_n").cast("double"))
+    hours = snapshot_zone_hours(supply).select("zone_id", "hour_start", online.alias("drivers_online_hour"))
+    rides = typed_rides_table(spark, out_dir).where(F.col("request_timestamp").isNotNull())
+    rides = rides.select("ride_id", "zone_id", hour_start("request_timestamp").alias("hour_start"))
+    return rides.join(hours, ["zone_id", "hour_start"], "left").select("ride_id", "zone_id", "hour_start", "drivers_online_hour")
