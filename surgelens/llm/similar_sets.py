@@ -6,9 +6,11 @@ are opened and compared member by member.
 
 Candidates are complete: two sets that are similar enough differ in at most k
 n-grams, so of more than k fragments (ranges of n-gram hashes) at least one is
-the same in both.  Documents are first compared with a few others that share
-a fragment; their links give the groups.  Then every document queries the
-groups that it shares a fragment with and does not belong to yet.
+the same in both.  Documents are first compared with a few typical ones that
+share fragments with them, the leaders.  All documents around one leader form a
+group, similar enough or not, so few groups share a fragment.  Then documents
+that are not yet linked to their own group's leader query that group, and all
+query the other groups that they share enough fragments with.
 """
 
 from __future__ import annotations
@@ -33,9 +35,18 @@ PART_LEADERS = 6
 GROUP_MEMBERS = 256
 GROUP_QUERIES = 2_000
 TASK_ROWS = 4_000
+SLICE_ROWS = 512
+HOPS = 3
 _odd = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of few rows, so that what is made from them stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's distinct n-gram hashes, ascending.  A shorter text is one
     n-gram as a whole; one without words has none."""
@@ -89,16 +100,24 @@ def fragments(grams: np.ndarray, percent: int, classes: tuple[list[int], list[tu
 
 def _open_groups(percent: int):
     def run(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        """One link from each query to each group that has a similar member."""
-        links = []
+        """Links from queries to similar members, as many as it takes to join
+        their components and no more."""
+        links: list[tuple[int, int]] = []
+        joined: dict[int, int] = {}
+
+        def root(component: int) -> int:
+            while component in joined:
+                component = joined[component]
+            return component
+
         groups = {unit: rows for unit, rows in members.groupby("unit")}
         for unit, asked in queries.groupby("unit"):
             group = groups[unit]
             sets = [np.frombuffer(s, np.uint64) for s in group["grams"]]
-            ids, sizes = group["id"].to_numpy(), np.array([len(s) for s in sets])
+            ids, components, sizes = group["id"].to_numpy(), group["component"].to_numpy(), np.array([len(s) for s in sets])
             union, place = np.unique(np.concatenate(sets), return_inverse=True)
             starts = np.cumsum(sizes) - sizes
-            for query, grams in zip(asked["id"], asked["grams"]):
+            for query, component, grams in zip(asked["id"], asked["component"], asked["grams"]):
                 own = np.frombuffer(grams, np.uint64)
                 at = np.searchsorted(union, own).clip(max=len(union) - 1)
                 at = at[union[at] == own]
@@ -108,16 +127,19 @@ def _open_groups(percent: int):
                 held[at] = 1
                 shared = np.add.reduceat(held[place], starts)
                 similar = np.flatnonzero(100 * shared >= percent * (sizes + len(own) - shared))
-                if len(similar):
-                    links.append((query, ids[similar[0]]))
+                for other, first in zip(*np.unique(components[similar], return_index=True)):
+                    a, b = root(component), root(other)
+                    if a != b:
+                        joined[max(a, b)] = min(a, b)
+                        links.append((query, ids[similar[first]]))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return run
 
 
 def group_links(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): for each query (id, group) at most one similar member of each
-    block of the group (id, group).
+    """(a, b): links that join the components of queries and of members of the
+    same group that are similar; both have (id, component, group).
 
     Large groups are cut into blocks and the queries of a group dealt out, so
     no task holds more than some thousand sets.
@@ -127,13 +149,13 @@ def group_links(queries: DataFrame, members: DataFrame, sets: DataFrame, percent
     shape = blocks.join(deals, "group")
     spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    queries = queries.join(shape, "group").select("id", "group", spread("blocks").alias("block"), dealt("deals").alias("deal"))
-    members = members.join(shape, "group").select("id", "group", dealt("blocks").alias("block"), spread("deals").alias("deal"))
+    queries = queries.join(shape, "group").select("id", "component", "group", spread("blocks").alias("block"), dealt("deals").alias("deal"))
+    members = members.join(shape, "group").select("id", "component", "group", dealt("blocks").alias("block"), spread("deals").alias("deal"))
     queries, members = stored(queries, "queries"), stored(members, "members")
     tasks = max(1, math.ceil((queries.count() + members.count()) / TASK_ROWS))
     unit = F.xxhash64("group", "block", "deal")
     placed = [
-        rows.select("id", unit.alias("unit")).join(sets, "id").select(*(F.col(c).alias(c) for c in ("id", "unit", "grams")), F.pmod("unit", F.lit(tasks)).alias("task"))
+        rows.select("id", "component", unit.alias("unit")).join(sets, "id").select(*(F.col(c).alias(c) for c in ("id", "component", "unit", "grams")), F.pmod("unit", F.lit(tasks)).alias("task"))
         for rows in (queries, members)
     ]
     return placed[0].groupBy("task").cogroup(placed[1].groupBy("task")).applyInPandas(_open_groups(percent), "a long, b long")
@@ -152,7 +174,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     classes = levels(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for grams in shingle_sets(batch.column(2), words):
                 name = mixed(mixed(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0] if len(grams) else None
@@ -173,7 +195,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     shared = stored(shared.withColumn("held", held).where("held >= least"), "fragments")
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             grams = [g.tobytes() for g in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["id", "grams"])
 
@@ -185,31 +207,49 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     # Leaders share most fragments with others: in a group of edited copies,
     # those are nearest to the original and similar to most members.
-    typical = F.struct("held", F.xxhash64("id"))
+    typical = F.struct("held", F.xxhash64("id").alias("mark"), "id")
     nth = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PART_LEADERS))
-    leaders = shared.groupBy("part").agg(*(F.max_by("id", F.when(nth == i, typical)).alias(f"l{i}") for i in range(PART_LEADERS)))
-    leaders = leaders.select("part", F.array_distinct(F.array(*(f"l{i}" for i in range(PART_LEADERS)))).alias("leaders"))
-    chosen = shared.join(leaders, "part").select("id", "least", F.explode("leaders").alias("leader")).where("id != leader").groupBy("id", "leader", "least").agg(F.count("*").alias("n")).where("n >= least")
+    leaders = shared.groupBy("part").agg(*(F.max(F.when(nth == i, typical)).alias(f"l{i}") for i in range(PART_LEADERS)))
+    leaders = leaders.select("part", F.array_compact(F.array(*(f"l{i}" for i in range(PART_LEADERS)))).alias("leaders"))
+    chosen = shared.withColumn("own", typical).join(leaders, "part").select("id", "least", "own", F.explode("leaders").alias("leader"))
+    chosen = chosen.where("id != leader.id").groupBy("id", "leader", "least", "own").agg(F.count("*").alias("n")).where("n >= least")
     most = F.slice(F.sort_array(F.collect_list(F.struct("n", "leader")), False), 1, LEADERS)
-    chosen = chosen.groupBy("id").agg(most.alias("best")).select("id", F.explode("best").alias("best")).select("id", F.col("best.leader").alias("group"))
-    chosen = stored(chosen, "leaders")
-    links = stored(group_links(chosen, chosen.select(F.col("group").alias("id"), "group").distinct(), sets, percent), "links")
-
-    found = connected_components(links).withColumnsRenamed({"node": "id", "component": "group"})
-    groups = sets.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("group", "id").alias("group"))
-    groups = stored(groups, "groups")
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    shared = shared.join(groups, "id")
+    # A set's home is the most typical set that it may be similar to.
+    chosen = chosen.groupBy("id").agg(most.alias("best"), F.greatest(F.max("leader"), F.max("own"))["id"].alias("home"))
+    chosen = stored(chosen.select("id", "home", F.transform("best", lambda b: b["leader"]["id"]).alias("asked")), "leaders")
+    asked = chosen.select("id", F.col("id").alias("component"), F.explode("asked").alias("group"))
+    asked_sets = asked.select("group").distinct().select(F.col("group").alias("id"), F.col("group").alias("component"), "group")
+    links = stored(group_links(asked, asked_sets, sets, percent), "links")
+
+    found = stored(connected_components(links), "components")
+    # Homes have homes themselves: following them leaves fewer, larger groups.
+    homes = chosen.select("id", "home")
+    for _ in range(HOPS):
+        further = homes.select(F.col("id").alias("home"), F.col("home").alias("next"))
+        homes = stored(homes.join(further, "home", "left").select("id", F.coalesce("next", "home").alias("home")), "homes")
+    groups = sets.select("id").distinct().join(homes, "id", "left").select("id", F.coalesce("home", "id").alias("group"))
+    groups = groups.join(found.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    at_home = found.select(F.col("node").alias("group"), F.col("component").alias("home"))
+    groups = stored(groups.join(at_home, "group", "left").withColumn("home", F.coalesce("home", "group")), "groups")
+    # ``only`` is set if a group lies in one component.
+    only = F.when(F.min("component") == F.max("component"), F.min("component"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size"), only.alias("only"))
+    # Two similar sets have at least ``least`` fragments in common.  So they also
+    # meet in one if each leaves out its ``least`` - 1 most frequent ones.
+    often = Window.partitionBy("id").orderBy(F.desc("sets"), "part")
+    shared = shared.join(shared.groupBy("part").agg(F.count("*").alias("sets")), "part")
+    shared = shared.withColumn("nth", F.row_number().over(often)).where("nth >= least").join(groups, "id")
     open_parts = shared.groupBy("part").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("part")
     shared = stored(shared.join(open_parts, "part").join(sizes, "group"), "open")
-    other = shared.select("part", F.col("group").alias("other"), F.col("size").alias("other_size")).distinct()
-    # The smaller group's members query the larger group.
+    other = shared.select("part", F.col("group").alias("other"), F.col("size").alias("other_size"), F.col("only").alias("other_only")).distinct()
+    # The smaller group's members query the larger group, unless all of it is
+    # linked to them already.
     smaller = F.struct("size", "group") < F.struct(F.col("other_size").alias("size"), F.col("other").alias("group"))
-    # A query shares at least so many fragments with the union of a group that
-    # has a similar member.
-    queries = stored(shared.join(other, "part").where(smaller).groupBy("id", "least", F.col("other").alias("group")).agg(F.count("*").alias("n")), "asked").where("n >= least")
-    members = groups.join(queries.select("group").distinct(), "group").select("id", "group")
-    more = group_links(queries.select("id", "group"), members, sets, percent)
+    open_group = ~F.col("component").eqNullSafe(F.col("other_only"))
+    queries = stored(shared.join(other, "part").where(smaller & open_group).select("id", "component", F.col("other").alias("group")).distinct(), "asked")
+    queries = queries.unionByName(groups.where("component != home").select("id", "component", "group"))
+    members = groups.join(queries.select("group").distinct(), "group").select("id", "component", "group")
+    more = group_links(queries, members, sets, percent)
     found = connected_components(links.unionByName(more)).withColumnsRenamed({"node": "id"})
 
     rows = sketches.select("doc_id", "text_key", "n_shingles", "id").join(found, "id", "left")
