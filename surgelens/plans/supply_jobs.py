@@ -136,3 +136,20 @@ FROM g LEFT JOIN zones_dim z ON g.zone_id = z.zone_id
 WHERE z.zone_id IS NULL
    OR NOT (coalesce(g.city = z.city, false) AND coalesce(g.zone_name = z.zone_name, false)
            AND coalesce(g.zone_type = z.zone_type, false))""")
+
+
+def supply_feed_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driver counts carried on rides against the supply feed, per zone."""
+    return supply.feed_agreement(clean_rides_of(spark, tables_dir), supply_of(spark, tables_dir))
+
+
+SUPPLY_FEED_AGREEMENT_SQL = over_clean("""
+, feed AS (SELECT zone_id, snapshot_time, avg(drivers_online) AS f FROM driver_supply_snapshot
+           WHERE zone_id IS NOT NULL AND snapshot_time IS NOT NULL AND drivers_online IS NOT NULL GROUP BY ALL),
+m AS (SELECT c.zone_id, CAST(c.drivers_online_zone AS DOUBLE) AS r, feed.f
+      FROM (SELECT * FROM clean WHERE zone_id IS NOT NULL AND drivers_online_zone IS NOT NULL) c
+      ASOF LEFT JOIN feed ON feed.zone_id = c.zone_id AND c.request_timestamp >= feed.snapshot_time)
+SELECT zone_id, count(f) AS rides_compared, count(*) - count(f) AS rides_without_feed, avg(r) FILTER (WHERE f IS NOT NULL) AS avg_on_rides,
+       avg(f) AS avg_in_feed, avg(abs(r - f)) AS avg_abs_diff,
+       CASE WHEN min(r) FILTER (WHERE f IS NOT NULL) < max(r) FILTER (WHERE f IS NOT NULL) AND min(f) < max(f) THEN corr(r, f) END AS correlation
+FROM m GROUP BY zone_id""")
