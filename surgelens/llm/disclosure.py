@@ -1,11 +1,11 @@
 """Removing personal data and the terms that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-A term that co-occurs with one of these values across unrelated texts, and
-seldom occurs without it, reveals the value even when that is removed.  How
-much it reveals is measured by information content: the mutual information of
-value and term as a share of the value's own information.  Terms above the
-threshold are replaced too, in the texts that hold the value.
+A term that stands in the same texts as one of these values, and seldom in
+others, reveals the value even when that is removed.  How much it reveals is
+measured by information content: the mutual information of value and term as a
+share of the value's own information.  Terms above the threshold are replaced
+too, wherever they stand in the texts that hold the value.
 """
 
 from __future__ import annotations
@@ -15,17 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgelens.llm.storage import small_side, stored
 from surgelens.llm.words import byte_chunks, word_hashes
 
 KINDS = ["email", "ip", "card", "phone", "term"]
-NEAR_WORDS = 8
 LEAST_TEXTS = 3
 DISCLOSURE = 0.9
 SKETCH_BITS = 20
+HELD_WORDS = 1 << 20
 
 # An address can only start where a run of its characters does, or right after
 # another address; the same holds for digits.  This keeps long runs linear.
@@ -72,27 +72,39 @@ def text_hashes(text: str) -> np.ndarray:
     return word_hashes(data, offsets)[0].view(np.int64)
 
 
+MENTIONS = "doc_id long, text_key long, sketch long, values array<string>, words array<long>"
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each value with the words near it, and a sketch of its text that near
-    copies mostly share."""
+    """Texts that hold personal data: its values, all other words, and a sketch
+    of the text that near copies mostly share."""
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["doc_id", "text_key", "sketch", "values", "words"])
+
     for batch in batches:
-        rows = []
+        rows, held = [], 0
         for doc_id, key, text in zip(*(c.to_pylist() for c in batch.columns)):
             if text and (spans := personal_spans(text)):
                 hashes = text_hashes(text)
                 starts = np.array([m.start() for m in WORD.finditer(text)])
+                other = np.ones(len(hashes), bool)
                 for _, a, b in spans:
-                    i, j = np.searchsorted(starts, a, "right") - 1, np.searchsorted(starts, b)
-                    near = np.unique(np.concatenate([hashes[max(0, i - NEAR_WORDS) : i], hashes[j : j + NEAR_WORDS]]))
-                    rows.append((doc_id, key, text[a:b].lower(), int(hashes.min()), near))
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["doc_id", "text_key", "value", "sketch", "near"])
+                    other[np.searchsorted(starts, a, "right") - 1 : np.searchsorted(starts, b)] = False
+                words = np.unique(hashes[other])
+                rows.append((doc_id, key, int(hashes.min()), sorted({text[a:b].lower() for _, a, b in spans}), words))
+                held += len(words)
+                if held > HELD_WORDS:
+                    yield as_batch(rows)
+                    rows, held = [], 0
+        yield as_batch(rows)
 
 
-def _corpus_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, n) for the given terms, and the number of all words at NULL.
+def _text_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, n): texts that hold each of the given terms, and all texts at NULL.
 
-    Texts are first checked against the terms' leading bits, of which there
+    Words are first checked against the terms' leading bits, of which there
     are at most a million whatever the number of terms.
     """
     lead = np.zeros(1 << SKETCH_BITS, bool)
@@ -101,31 +113,51 @@ def _corpus_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in byte_chunks(batch.column(0)):
-                hashes = word_hashes(data, offsets)[0]
-                found, n = np.unique(hashes[lead[hashes >> np.uint64(64 - SKETCH_BITS)]].view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([*found.tolist(), None], pa.int64()), pa.array([*n.tolist(), len(hashes)], pa.int64())], ["term", "n"])
+                hashes, first = word_hashes(data, offsets)
+                chosen = np.flatnonzero(lead[hashes >> np.uint64(64 - SKETCH_BITS)])
+                row, word = np.searchsorted(first, chosen, "right"), hashes[chosen].view(np.int64)
+                order = np.lexsort((row, word))
+                row, word = row[order], word[order]
+                again = np.zeros(len(row), bool)
+                again[1:] = (row[1:] == row[:-1]) & (word[1:] == word[:-1])
+                found, n = np.unique(word[~again], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([*found.tolist(), None], pa.int64()), pa.array([*n.tolist(), len(offsets) - 1], pa.int64())], ["term", "n"])
 
     return texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def revealing_terms(mentions: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """(value, term): terms near a value that give it away.
+    """(value, term): terms that give a value away.
 
-    A term counts once for each unrelated text: at least ``LEAST_TEXTS``, and
-    half of the texts it is seen in must differ in their sketch, so that
-    copies of one text are no evidence.
+    Evidence are at least ``LEAST_TEXTS`` unrelated texts with both, and half
+    of the different texts with both must differ in their sketch, so that
+    copies of one text are no evidence.  Values and terms that cannot reach
+    this by themselves are dropped before the two are brought together.
     """
-    near = mentions.select("value", "sketch", "text_key", F.explode("near").alias("term"))
-    near = near.groupBy("value", "term").agg(F.countDistinct("sketch").alias("texts"), F.countDistinct("text_key").alias("seen"))
-    near = stored(near.where((F.col("texts") >= LEAST_TEXTS) & (2 * F.col("texts") >= F.col("seen"))), "near")
-    if near.isEmpty():
-        return near.select("value", "term")
-    counts = stored(_corpus_counts(texts, near), "counts")
+    copies = mentions.groupBy("text_key").agg(F.min("sketch").alias("sketch"), F.count("*").alias("rows"))
+    each = lambda column, name: mentions.select("text_key", F.explode(column).alias(name)).distinct().join(copies, "text_key")
+    unrelated = F.countDistinct("sketch").alias("unrelated")
+    values = each("values", "value").groupBy("value").agg(unrelated, F.sum("rows").alias("value_rows")).where(F.col("unrelated") >= LEAST_TEXTS)
+    values = stored(values.drop("unrelated"), "values")
+    if values.isEmpty():
+        return values.select("value", F.lit(0).cast("long").alias("term"))
+    held = stored(each("values", "value").join(values, "value").select("text_key", "value", "value_rows"), "held")
+    words = stored(each("words", "term").join(held.select("text_key").distinct(), "text_key", "left_semi"), "words")
+    terms = words.groupBy("term").agg(unrelated, F.sum("rows").alias("most")).where(F.col("unrelated") >= LEAST_TEXTS)
+    terms = stored(terms.drop("unrelated"), "terms")
+    counts = stored(_text_counts(texts, terms), "counts")
     total = counts.where("term IS NULL").first().n
-    values = mentions.groupBy("value").agg((F.count("*") / total).alias("share"))
-    # 1 - log p(value | term) / log p(value) = mutual information / information
-    revealed = 1 - F.log(F.least(F.lit(1.0), F.col("seen") / F.col("n"))) / F.log("share")
-    return near.join(counts, "term").join(values, "value").where(revealed >= disclosure).select("value", "term")
+
+    def reveals(both: str, value_rows: Column) -> Column:
+        # log p(value | term) / log p(value) = 1 - mutual information / information
+        return F.log(F.least(F.lit(1.0), F.col(both) / F.col("n"))) >= (1 - disclosure) * F.log(value_rows / total)
+
+    rarest = F.lit(values.agg(F.min("value_rows")).first()[0])
+    terms = terms.join(counts, "term").where(reveals("most", rarest)).select("term", "n")
+    pairs = words.join(terms, "term").join(held, "text_key").groupBy("value", "term", "value_rows", "n")
+    pairs = pairs.agg(unrelated, F.count("*").alias("different"), F.sum("rows").alias("both"))
+    evident = (F.col("unrelated") >= LEAST_TEXTS) & (2 * F.col("unrelated") >= F.col("different"))
+    return pairs.where(evident & reveals("both", F.col("value_rows"))).select("value", "term")
 
 
 def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -137,9 +169,10 @@ def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """
     docs = docs.drop("spans", "sanitised")
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    mentions = stored(keyed.mapInArrow(_mentions, "doc_id long, text_key long, value string, sketch long, near array<long>"), "mentions")
+    mentions = stored(keyed.mapInArrow(_mentions, MENTIONS), "mentions")
     rules = revealing_terms(mentions, keyed, disclosure)
-    hidden = mentions.join(rules, "value").where(F.array_contains("near", F.col("term"))).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    hidden = mentions.select("doc_id", "text_key", "words", F.explode("values").alias("value")).join(rules, "value").where(F.array_contains("words", F.col("term")))
+    hidden = hidden.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     hidden = small_side(stored(hidden.agg(F.collect_set("term").alias("_terms")), "hidden"))
     at = docs.columns.index("text")
 

@@ -38,13 +38,16 @@ def stored(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(side: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """``side`` with a broadcast hint if it has at most ``max_rows`` rows.
+def small_side(side: DataFrame, max_rows: int = 200_000, max_items: int = 4_000_000) -> DataFrame:
+    """``side`` with a broadcast hint if it has at most ``max_rows`` rows and
+    ``max_items`` array elements.
 
     A larger side is left to a shuffle join, whose skewed partitions adaptive
     execution splits.  Meant for stored tables of short rows.
     """
-    return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
+    items = sum((F.coalesce(F.size(f.name), F.lit(0)) for f in side.schema if f.dataType.typeName() == "array"), F.lit(0).cast("long"))
+    found = side.select(items.alias("items")).limit(max_rows + 1).agg(F.count("*").alias("rows"), F.coalesce(F.sum("items"), F.lit(0)).alias("items")).first()
+    return F.broadcast(side) if found.rows <= max_rows and found.items <= max_items else side
 
 
 _shipped: set[str] = set()

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -141,6 +142,27 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "MIT", 1), (4, "CC-BY-NC-4.0", 2)}
 
 
+def test_license_notices_equal_plain_containment(spark):
+    pick, texts = random.Random(4), []
+    for notice in license_scan.NOTICES.values():
+        words = notice.split()
+        changed = [*words[: len(words) // 2], "changed", *words[len(words) // 2 + 1 :]]
+        texts += [" ".join([*prose(len(texts), pick.randint(0, 9)), *kept, *prose(len(texts) + 1, 9)]) for kept in (words, words[1:], words[:-1], changed)]
+    texts += [texts[0] + texts[90], "This work is licensed under the GNU General Public License, version 1", "Licensed under the Apache License, Version 1.1"]
+    rows = [(i or None, t) for i, t in enumerate(texts)]
+    expected = set()
+    shingles = lambda text: [tuple(w[i : i + 5]) for w in [re.findall("[a-z0-9]+", text.lower())] for i in range(len(w) - 4)]
+    for doc_id, text in rows:
+        held = set(shingles(text))
+        for name, notice in license_scan.NOTICES.items():
+            wanted = set(shingles(notice))
+            if len(wanted & held) >= 0.8 * len(wanted) and all(s in held for s in wanted if re.match("v?[0-9]", s[-1])):
+                expected.add((doc_id, name, len(wanted & held) / len(wanted)))
+    found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {(r.doc_id, r.license, r.contained) for r in found} == expected and len(found) == len(expected)
+    assert {name for i, name, _ in expected if i is None} and not {name for i, name, _ in expected if i and i > len(rows) - 3}
+
+
 def test_terms_that_reveal_a_value_are_hidden(spark):
     rows = [(i, " ".join([*prose(10 + i, 30), "Zorblat", "zo@example.com", *prose(50 + i, 30)])) for i in range(6)]
     rows += [(100 + i, " ".join(prose(100 + i, 400))) for i in range(40)] + [(200, None), (201, "call +1 (017) 555-7713 now")]
@@ -149,6 +171,39 @@ def test_terms_that_reveal_a_value_are_hidden(spark):
     assert found[100] == rows[6][1] and found[200] is None and found[201] == "call <phone> now"
 
 
+def test_terms_count_over_whole_texts_and_copies_are_no_evidence(spark):
+    # Names and addresses are made up for the test.
+    apart = [(i, " ".join(["Zorblat", *prose(10 + i, 60), "zo@example.com", *prose(50 + i, 60), "Zorblat"])) for i in range(6)]
+    copied = [(20 + i, " ".join(["Quimbly", *prose(7, 60), "qu@example.com"])) for i in range(9)]
+    others = [(100 + i, " ".join(prose(100 + i, 400))) for i in range(60)] + [(300, "Zorblat alone")]
+    docs = spark.createDataFrame([*apart, *copied, *others], "doc_id long, text string")
+    found = {r.doc_id: r.sanitised for r in disclosure.sanitise(docs, 0.8).collect()}
+    for i, text in apart:
+        assert found[i] == text.replace("Zorblat", "<term>").replace("zo@example.com", "<email>")
+    assert all(found[i] == text.replace("qu@example.com", "<email>") for i, text in copied)
+    assert all(found[i] == text for i, text in others)
+
+
+def test_personal_spans_equal_plain_patterns():
+    pick = random.Random(8)
+    parts = ["a.b@c.de", "@", "x@y", "x@y.z.w", "1.2.3.4", "256.1.1.1", "010.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 1234-567", "+1", "+1 2", " ", ".", "-", "é", "7", "word"]
+    digits = lambda text: [int(c) for c in text if c.isdigit()]
+    valid = [
+        lambda t: True,
+        lambda t: all(int(p) <= 255 for p in t.split(".")),
+        lambda t: 13 <= len(digits(t)) <= 19 and sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(reversed(digits(t)))) % 10 == 0,
+        lambda t: 9 <= len(digits(t)) <= 15,
+    ]
+    patterns = [
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
+    ]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 9)))
+        plain = [(k, *m.span()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if valid[k](m[0])]
+        assert disclosure.personal_spans(text) == plain, text
+
+
 def test_quality_rejects_unusual_documents(spark):
     good = [(i, " ".join(prose(i, 80))) for i in range(300)]
     bad = [(1000 + i, " ".join(w + "%%% |" for w in prose(i, 80))) for i in range(30)]
