@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgelens.llm.words import free_memory
+
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_upper", "n_lines"]
@@ -168,6 +170,8 @@ def judge(docs: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFr
             columns = [c for name, c in zip(own, batch.columns) if keep_text or name != "text"]
             found = [*map(pa.array, counts.T.copy()), pa.array(failed), pa.array(scores), pa.array(~failed & (scores <= threshold))]
             yield pa.RecordBatch.from_arrays([*columns, *found], names)
+        batch = columns = None
+        free_memory()
 
     kept = [f for f in rows.select(own).schema.fields if keep_text or f.name != "text"]
     names = [*(f.name for f in kept), *COUNTS, "base_failed", "anomaly", "kept"]

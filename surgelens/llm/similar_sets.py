@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from surgelens.llm.components import connected_components
 from surgelens.llm.storage import small_side, stored
-from surgelens.llm.words import byte_chunks, mixed, word_hashes
+from surgelens.llm.words import byte_chunks, free_memory, mixed, word_hashes
 
 WORDS = 5
 PERCENT = 80
@@ -45,6 +45,8 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(start, SLICE_ROWS)
+    batch = None
+    free_memory()
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

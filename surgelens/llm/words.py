@@ -7,6 +7,7 @@ that no Python code runs per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,17 @@ LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 _powers: list[np.ndarray] = []
 
 
+def free_memory() -> None:
+    """Return memory that this process no longer uses to the system.
+
+    Python workers stay idle after a task, beside an executor whose next steps
+    may need all of its own memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
     if not _powers or len(_powers[0]) < n:
