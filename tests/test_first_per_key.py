@@ -54,3 +54,17 @@ def test_hot_key_over_many_partitions_yields_one_row(spark):
     hot = out.where(F.col("k") == "hot").collect()
     # The hot rows are ids with id % 5 in (0, 1); the largest such id has the smallest arrival.
     assert len(hot) == 1 and hot[0].payload == str(max(i for i in range(n) if i % 5 < 2))
+
+
+def test_only_repeated_keys_are_compared_and_the_same_rows_stay(spark):
+    from surgelens.operators.clean import dedupe_rides, repeated_keys
+
+    rows = [("a", 2, "later"), ("a", 1, "first"), ("b", None, None), ("c", 5, "copy"), ("c", 5, "copy"), (None, 0, "dropped")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    repeated = repeated_keys(df, "k")
+    assert repeated.count() == 2
+    out = dedupe_rides(df, "k", repeated)
+    assert sorted(out.collect(), key=lambda r: r.k) == sorted(dedupe_rides(df, "k").collect(), key=lambda r: r.k)
+    # Rows with an id of their own go from the scan to the result.
+    single = out._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in single and "min(" not in single
