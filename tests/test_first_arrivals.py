@@ -49,3 +49,20 @@ def test_supply_that_lands_later_is_attached(spark):
     attached = lambda supply: streams.rides_with_supply(spark, f"{work}/out", supply).first().drivers_online_hour
     assert attached(none) is None
     assert attached(none.unionByName(landed)) == 7.0
+
+
+def test_state_is_on_disk_whatever_the_session_says(spark):
+    landing, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(provider, in_memory)
+    try:
+        arrive(landing, 1, [("R1", "first"), ("R1", "second")])
+        assert run(spark, landing, work) == {"R1": "first"}
+        assert spark.conf.get(provider) == in_memory
+    finally:
+        spark.conf.set(provider, before)
+    kept = [name for _, _, files in os.walk(f"{work}/checkpoint/state") for name in files]
+    assert any(name.endswith((".zip", ".changelog")) for name in kept)
+    assert not any(name.endswith(".delta") for name in kept)
