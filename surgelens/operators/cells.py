@@ -207,7 +207,9 @@ def measures_cube(cells: DataFrame, rides: DataFrame) -> DataFrame:
 
     ``sliced_by`` lists the slicers that a row is for; the others are NULL.
     Sums are added up from the cells.  Distinct riders cannot be, so they are
-    counted apart, from one row per rider and full combination of slicers.
+    counted apart, from one row per rider and full combination of slicers.  These
+    rows are brought together by rider once; every choice of slicers is then told
+    apart where they are, and only counts are shuffled.
     """
     level = F.grouping_id(*SLICERS)
     sliced = F.array_join(F.array(*(F.when(level.bitwiseAND(8 >> i) == 0, F.lit(s)) for i, s in enumerate(SLICERS))), ",").alias("sliced_by")
@@ -226,7 +228,13 @@ def measures_cube(cells: DataFrame, rides: DataFrame) -> DataFrame:
         ratio(F.sum("eta_sum"), F.sum("eta_n")).alias("avg_wait_min"),
     )
     seen = rides.where("rider_id IS NOT NULL").withColumn("hour_start", F.col("request_timestamp")).withColumns(hour)
-    seen = seen.select(*SLICERS, "rider_id").distinct().cube(*SLICERS).agg(sliced, F.count_distinct("rider_id").alias("riders"))
+    seen = seen.select(*SLICERS, "rider_id").distinct().repartition("rider_id")
+    choices = [[s for i, s in enumerate(SLICERS) if choice & (8 >> i)] for choice in range(16)]
+    kept = lambda choice: [F.when(F.lit(s in choice), F.col(s)).alias(s) for s in SLICERS]
+    chosen = F.explode(F.array(*(F.struct(F.lit(n).alias("choice"), *kept(choice)) for n, choice in enumerate(choices))))
+    seen = seen.select("rider_id", chosen.alias("at")).select("rider_id", "at.*").distinct()
+    names = F.array(*(F.lit(",".join(choice)) for choice in choices))
+    seen = seen.groupBy("choice", *SLICERS).agg(F.count("*").alias("riders")).withColumn("sliced_by", names[F.col("choice")])
     same = F.lit(True)
     for c in ["sliced_by", *SLICERS]:
         same = same & F.col(f"s.{c}").eqNullSafe(F.col(f"r.{c}"))

@@ -88,3 +88,12 @@ def test_reports_read_the_rides_at_most_three_times(spark, small_dir):
         others = re.compile("_sum#|rides#|snapshot_time#")
         reads = [line for line in plan.splitlines() if "FileScan parquet" in line and not others.search(line)]
         assert len(reads) == scans, reads
+
+
+def test_riders_of_the_cube_are_not_multiplied_before_they_meet(spark, small_dir):
+    from surgelens.operators.cells import measures_cube, ride_cells
+    from surgelens.plans.inputs import clean_rides_of
+
+    rides = clean_rides_of(spark, small_dir)
+    plan = measures_cube(ride_cells(rides), rides)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand [") == 1
