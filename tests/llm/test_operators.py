@@ -242,3 +242,14 @@ def test_empty_tables(spark):
     assert packing.pack(packing.token_pieces(none, ranks_path())).count() == 0
     assert likelihood.score_documents(none, none.doc_id > 0).count() == 0
     assert quality.judge(none, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_quality_threshold_comes_from_all_labelled_documents(spark):
+    # Made-up texts, the more unusual the larger their id.
+    texts = [(i, " ".join(f"w{i * k % 97}" for k in range(1, 60)) + " #A" * (i % 40)) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i, _ in texts], "doc_id long, quality int")
+    forest, threshold = quality.fit(docs, labels, fit_rows=20)
+    counts = np.array([quality.rule_counts(text) for _, text in texts])
+    scores = forest.score(quality.features(counts[~quality.base_failed(counts)]))
+    assert threshold == np.quantile(scores, 1 - quality.GOOD_LOST, method="higher")
