@@ -57,6 +57,13 @@ def test_last_cancellation_of_a_day_reaches_furthest(spark):
     assert _returned(spark, rows) == (1, 1)
 
 
+def test_return_reads_all_rides_once(spark):
+    """Beside that only the surge cancellations are read, once for each of their two uses."""
+    result = insights.rider_return_after_surge_cancel(_rides(spark, [("a", "2024-01-05 10:00:00", DONE)]))
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert (plan.count("Scan ExistingRDD"), plan.count("High_Surge_Fare")) == (3, 2)
+
+
 def test_another_surge_cancellation_counts_as_booking_again(spark):
     rows = [("a", "2024-01-01 08:00:00", CANCEL), ("a", "2024-01-03 08:00:00", CANCEL)]
     assert _returned(spark, rows) == (1, 1)
