@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from surgelens.plans import cleaning, insight_jobs
 from surgelens.schemas import RAW_COLUMNS
+from surgelens.sources import writers
 from surgelens.sources.tables import read_raw_rides, read_supply
 from surgelens.sources.writers import export_fact_csv, read_fact_csv, write_fact, write_table
 from tests.conftest import assert_same_rows
@@ -124,3 +125,21 @@ def test_fact_written_by_date_round_trips(spark, tiny_dir):
     back = spark.read.parquet(out)
     assert_same_rows(back.select(*fact.columns).collect(), fact.collect())
     assert back.where(F.col("request_date") != F.to_date("request_timestamp")).count() == 0
+
+
+def test_a_write_by_date_shuffles_rides_only_against_small_files(spark, monkeypatch):
+    # Made-up rides: four tasks that each have all of five dates.
+    day = F.make_interval(days=(F.col("id") % 5).cast("int"))
+    rides = spark.range(0, 400, 1, 4).select("id", (F.lit("2026-03-02 10:00:00").cast("timestamp_ntz") + day).alias("request_timestamp"))
+
+    def files(out):
+        write_fact(rides, out, partition_by_date=True)
+        assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(400))
+        return [len([f for f in os.listdir(f"{out}/{d}") if f.endswith(".parquet")]) for d in os.listdir(out) if "=" in d]
+
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    assert files(f"{scratch()}/fact") == [4] * 5
+    assert spark.conf.get(name) == before
+    monkeypatch.setattr(writers, "FEW_FILES", 10)
+    assert files(f"{scratch()}/fact") == [1] * 5
