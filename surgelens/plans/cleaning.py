@@ -363,7 +363,7 @@ def publish_surge_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = {ZONES_TABLE: _checked_zones(spark, tables_dir), RAW_TABLE: raw_rides(spark, tables_dir), SUPPLY_TABLE: supply_of(spark, tables_dir)}
     folders = {name: new_folder(root, name) for name in sources}
     for name, table in sources.items():
-        table.write.parquet(folders[name])
+        table.write.parquet(folders[name], compression="zstd")
     # The fact table comes from the copy just written, so that a source that
     # changes meanwhile cannot make the tables differ.
     stages = new_folder(root, FACT_TABLE)
