@@ -66,3 +66,12 @@ def test_state_is_on_disk_whatever_the_session_says(spark):
     kept = [name for _, _, files in os.walk(f"{work}/checkpoint/state") for name in files]
     assert any(name.endswith((".zip", ".changelog")) for name in kept)
     assert not any(name.endswith(".delta") for name in kept)
+
+
+def test_landed_files_are_compressed_well(spark):
+    landing, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    arrive(landing, 1, [("R1", "x"), ("R1", "x")])
+    streams.land_stream(spark, landing, f"{work}/staging", f"{work}/checkpoint").awaitTermination()
+    files = [f"{work}/staging/{name}" for name in os.listdir(f"{work}/staging") if name.endswith(".parquet")]
+    assert sum(pq.read_metadata(f).num_rows for f in files) == 2
+    assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
