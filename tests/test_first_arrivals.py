@@ -75,3 +75,9 @@ def test_landed_files_are_compressed_well(spark):
     files = [f"{work}/staging/{name}" for name in os.listdir(f"{work}/staging") if name.endswith(".parquet")]
     assert sum(pq.read_metadata(f).num_rows for f in files) == 2
     assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_state_leaves_room_beside_the_heap(spark):
+    name = "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB"
+    with streams.state_on_disk(spark):
+        assert int(spark.conf.get(name)) <= 128
